@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.expressions import col, direction_label
@@ -48,9 +48,14 @@ def sliding_windows(
     window: int,
     series: Sequence[str] = ("stock", "side"),
     out: str = "window",
+    step: Column | None = None,
 ) -> DataFrame:
-    """Trailing windows of ``window`` rows, oldest first; incomplete ones dropped."""
-    step = F.array(*[col(c).cast("double") for c in feature_cols])
+    """Trailing windows of ``window`` rows, oldest first; incomplete ones dropped.
+
+    Each step is the row's feature columns as an array, or ``step`` when given.
+    """
+    if step is None:
+        step = F.array(*[col(c).cast("double") for c in feature_cols])
     if window == 1:
         return rows.withColumn(out, F.array(step))
     frame = Window.partitionBy(*series).orderBy("date").rowsBetween(-(window - 1), 0)
@@ -158,3 +163,25 @@ def slice_features(
         F.transform(column, lambda step: F.array(*[step[i] for i in keep])),
     )
     return sliced, [names[i] for i in keep]
+
+
+def labelled_samples(
+    rows: DataFrame,
+    step: Column,
+    settings: SampleSettings,
+    series: Sequence[str],
+) -> DataFrame:
+    """Split and window rows that already carry an integer ``label``.
+
+    As in ``build_samples``, windows are formed over every row of a side and
+    unlabelled rows are dropped afterwards.
+    """
+    series = list(series)
+    sided = time_split(rows, settings.split, settings.overlap)
+    windowed = sliding_windows(
+        sided, [], settings.window, [*series, "side"], out="features", step=step
+    )
+    if settings.lead_lag:
+        w = Window.partitionBy(*series, "side").orderBy("date")
+        windowed = windowed.withColumn("label", F.lead("label", settings.horizon).over(w))
+    return windowed.filter(F.col("label").isNotNull()).select(*series, "side", "date", "features", "label")

@@ -9,6 +9,7 @@ from flowlens.functions.expressions import argmax, decode_probability, flatten_w
 from flowlens.operators import evaluation, samples as sample_ops
 from flowlens.operators.prices import price_features
 from flowlens.plans import ingest as ingest_jobs
+from flowlens.plans import pairs as pair_jobs
 from flowlens.plans import study
 
 from oracle import assert_matches_sql
@@ -187,3 +188,41 @@ def test_stratified_split_sizes(spark, sf001):
         assert sizes.get((label, "validation"), 0) == n // 5
     again = study.stratified_split(spark, sf001)
     assert parts.exceptAll(again).count() == 0
+
+
+def test_pair_outperformer_example(spark):
+    from flowlens.operators import pairs as pair_ops
+
+    # A misses day 3; its close is carried forward from day 2.
+    panel = spark.createDataFrame(
+        [("A", dt.date(2001, 1, d), c, 1.0) for d, c in [(1, 10.0), (2, 11.0), (4, 11.0)]]
+        + [("B", dt.date(2001, 1, d), c, 2.0) for d, c in [(1, 20.0), (2, 20.0), (3, 22.0), (4, 22.0)]],
+        "stock string, date date, close double, f double",
+    )
+    pairs = spark.createDataFrame([("A", "B")], "stock_a string, stock_b string")
+    rows = pair_ops.pair_panel(panel, pairs, ["f"])
+    out = {r["date"].day: r for r in pair_ops.outperformer(rows, 1).collect()}
+    assert [out[d]["label"] for d in (1, 2, 3, 4)] == [None, 0, 1, 0]
+    assert out[3]["a_close"] == 11.0
+    assert out[3]["a_features"] == [0.0] and out[3]["b_features"] == [2.0]
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (pair_jobs.pair_eligibility, pair_jobs.PAIR_ELIGIBILITY_SQL),
+        (pair_jobs.stock_pairs, pair_jobs.STOCK_PAIRS_SQL),
+        (pair_jobs.pair_outperformer, pair_jobs.PAIR_OUTPERFORMER_SQL),
+    ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
+)
+def test_pair_jobs_match_sql(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sql, sf001)
+
+
+def test_pair_samples_layout(spark, sf0001):
+    samples, names = pair_jobs.pair_sample_set(spark, sf0001)
+    row = samples.first()
+    assert len(row["features"]) == 1 and len(row["features"][0]) == len(names)
+    assert names[0].startswith("a_") and names[-1].startswith("b_")
+    assert samples.filter(F.col("stock_a") >= F.col("stock_b")).count() == 0
