@@ -204,10 +204,8 @@ def boosted(train: DataFrame, test: DataFrame, classes: int, keep: Sequence[str]
             maxDepth=BOOST_DEPTH,
             stepSize=BOOST_STEP,
             seed=SEED,
-            probabilityCol=f"_prob{k}",
-            rawPredictionCol=f"_raw{k}",
-            predictionCol=f"_pred{k}",
         ).fit(rows)
+        model.setProbabilityCol(f"_prob{k}").setRawPredictionCol(f"_raw{k}").setPredictionCol(f"_pred{k}")
         scored = model.transform(scored).withColumn(
             f"_p{k}", F.element_at(vector_to_array(F.col(f"_prob{k}")), 2)
         ).drop(f"_prob{k}", f"_raw{k}", f"_pred{k}")
