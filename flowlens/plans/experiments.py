@@ -19,9 +19,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.expressions import col
+from flowlens.functions.expressions import col, decode_probability
 from flowlens.operators import evaluation, models
 from flowlens.operators import panel as panel_ops
+from flowlens.operators.ordering import global_rank
 from flowlens.operators import samples as sample_ops
 from flowlens.plans import study
 from flowlens.session import fresh_folder
@@ -100,6 +101,25 @@ def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.adaboost(p.train, p.test, p.classes, KEYS)
 
 
+def neural_classifier(spark: SparkSession, data_dir: str, fit_rows: int = 10_000) -> DataFrame:
+    """Two-hidden-layer network fitted on the first training samples (by
+    date, then stock), early-stopped on the rest, scored on the test
+    samples; predictions and metrics are written."""
+    p = prepare(spark, data_dir)
+    ranked = global_rank(p.train, F.col("date"), [F.col("stock")])
+    fit = ranked.filter(F.col("rank") <= fit_rows).drop("rank")
+    validation = ranked.filter(F.col("rank") > fit_rows).drop("rank")
+    if validation.isEmpty():
+        validation = fit
+    predictions = models.neural(fit, validation, p.test, p.classes, KEYS)
+    out = fresh_folder(spark, "neural_classifier")
+    write_parquet(predictions, f"{out}/predictions")
+    written = spark.read.parquet(f"{out}/predictions")
+    metrics = evaluation.metric_table(written.withColumn("model", F.lit("neural")), p.classes)
+    write_parquet(metrics.coalesce(1), f"{out}/metrics")
+    return written.select(*PREDICTION_COLUMNS)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each feature in the 111-tree forest, summed over steps."""
     p = prepare(spark, data_dir)
@@ -219,33 +239,46 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def _scored_logit(rows: DataFrame, coefficients: Sequence[tuple], intercept: bool) -> DataFrame:
+    """(stock, date, label, p, prediction, probability) under fitted coefficients."""
     weights = [c[1] or 0.0 for c in coefficients]
     xs = F.concat(F.col("xs"), F.array(F.lit(1.0))) if intercept else F.col("xs")
     products = F.zip_with(xs, F.array(*[F.lit(float(w)) for w in weights]), lambda a, b: a * b)
     eta = F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    return rows.select(
-        "label", (p > 0.5).cast("int").alias("prediction"), F.array(F.lit(1.0) - p, p).alias("probability")
-    ).withColumn("model", F.lit("logit"))
+    prediction, probability = decode_probability(F.col("p"))
+    return rows.select("stock", "date", "label", p.alias("p")).select(
+        "stock", "date", "label", "p", prediction.alias("prediction"), probability.alias("probability")
+    )
 
 
-def logit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logit coefficients on the last window step, written with the metrics
-    of the strided test rows."""
+def fitted_logit(spark: SparkSession, data_dir: str) -> tuple[list[tuple], DataFrame]:
+    """Coefficient rows of the last-step logit and its strided test scores."""
     samples, features, _ = study.stock_sample_set(spark, data_dir)
     rows = materialize(_last_step(samples), "logit_rows")
     train = rows.filter(F.col("side") == panel_ops.TRAIN)
     table = fit_logit(train, features)
+    test = sample_ops.stride_sample(rows.filter(F.col("side") == panel_ops.TEST), 1)
+    return table, _scored_logit(test, table, intercept=False)
+
+
+def logit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logit coefficients on the last window step, written with the metrics
+    of the strided test rows."""
+    table, scored = fitted_logit(spark, data_dir)
     out = fresh_folder(spark, "logit_inference")
     coefficients = spark.createDataFrame(table, "feature string, coefficient double, std_error double, z double, p_value double")
     write_parquet(coefficients.coalesce(1), f"{out}/coefficients")
-    test = sample_ops.stride_sample(rows.filter(F.col("side") == panel_ops.TEST), 1)
-    scored = _scored_logit(test, table, intercept=False)
-    metrics = evaluation.metric_table(scored, 2)
+    metrics = evaluation.metric_table(scored.withColumn("model", F.lit("logit")), 2)
     write_parquet(metrics.coalesce(1), f"{out}/test_metrics")
     return spark.read.parquet(f"{out}/coefficients").select(*LOGIT_COLUMNS)
 
 
+def decode_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logit test scores decoded into a class and a two-class probability array."""
+    _, scored = fitted_logit(spark, data_dir)
+    return scored.select("stock", "date", "p", "prediction", "probability")
+
+
 def flow_targets(features: Sequence[str]) -> list[str]:
     """The investor-flow targets: each category's net scaled volume."""
     return [f for f in features if f.endswith("_net_scaled_volume1")]
