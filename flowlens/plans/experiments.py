@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.expressions import col, decode_probability
-from flowlens.operators import evaluation, models
+from flowlens.operators import evaluation, models, sweep
 from flowlens.operators import panel as panel_ops
 from flowlens.operators.ordering import global_rank
 from flowlens.operators import samples as sample_ops
@@ -170,23 +170,13 @@ def normalized_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_feature_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model fitted on one feature at a time (all steps), written."""
+    """Every model fitted on each feature alone and scored on the test
+    samples; one metric row per (feature, model), written."""
     p = prepare(spark, data_dir)
-    tables = []
-    for name in p.features:
-        train, kept = sample_ops.slice_features(p.train.drop("x"), p.features, only=name)
-        test, _ = sample_ops.slice_features(p.test.drop("x"), p.features, only=name)
-        one = Prepared(models.vectorize(train), models.vectorize(test), kept, p.classes, p.window)
-        empty = one.test.limit(0).select(
-            F.lit("none").alias("model"), *PREDICTION_COLUMNS
-        )
-        predictions = compare_models(one, empty, name)
-        tables.append(evaluation.metric_table(predictions, p.classes, ["target", "model"]))
-    union = tables[0]
-    for frame in tables[1:]:
-        union = union.unionByName(frame)
+    predictions = sweep.sweep_predictions(p.train, p.test, p.features, p.classes, KEYS)
+    metrics = evaluation.metric_table(predictions, p.classes, ["target", "model"])
     path = fresh_folder(spark, "single_feature_sweep")
-    write_parquet(union.withColumnRenamed("target", "feature"), path)
+    write_parquet(metrics.withColumnRenamed("target", "feature").coalesce(1), path)
     return spark.read.parquet(path).select("feature", "model", *METRIC_COLUMNS)
 
 
