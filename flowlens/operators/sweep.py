@@ -109,7 +109,7 @@ def logistic_params(train_long: DataFrame, weights: dict[int, float], iterations
             grad = np.array([r["ga"] - a, r["gb"]])
             hess = np.array([[r["haa"] + 1.0, r["hab"]], [r["hab"], r["hbb"]]])
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-            beta[r["j"]] = (a + step[0], b + step[1])
+            beta[r["j"]] = (float(a + step[0]), float(b + step[1]))
             largest = max(largest, float(np.max(np.abs(step))))
         if largest < 1e-10:
             break

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.expressions import col, decode_probability
-from flowlens.operators import evaluation, models, sweep
+from flowlens.operators import evaluation, intervals, models, sweep
 from flowlens.operators import panel as panel_ops
 from flowlens.operators.ordering import global_rank
 from flowlens.operators import samples as sample_ops
@@ -101,6 +101,16 @@ def adaboost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.adaboost(p.train, p.test, p.classes, KEYS)
 
 
+INTERVAL_WINDOW = 5
+
+
+def interval_forest_classifier(spark: SparkSession, data_dir: str, window: int = INTERVAL_WINDOW) -> DataFrame:
+    """Time-series forest of 55 trees on mean, deviation and slope of each
+    feature over random intervals of the last ``window`` days."""
+    p = prepare(spark, data_dir, sample_ops.SampleSettings(window=window))
+    return intervals.interval_forest(p.train, p.test, len(p.features), p.window, KEYS).select(*PREDICTION_COLUMNS)
+
+
 def neural_classifier(spark: SparkSession, data_dir: str, fit_rows: int = 10_000) -> DataFrame:
     """Two-hidden-layer network fitted on the first training samples (by
     date, then stock), early-stopped on the rest, scored on the test

@@ -7,15 +7,11 @@ variable TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from flowlens.session import build_session  # noqa: E402
+from flowlens.session import build_session
 
 
 @pytest.fixture(scope="session")

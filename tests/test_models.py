@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators import models
+from flowlens.operators import intervals, models, sweep
 from flowlens.plans.experiments import fit_logit
 
 KEYS = ["stock", "date"]
@@ -127,3 +127,85 @@ def test_balanced_weights(spark):
     weights = {r["label"]: r["w"] for r in models.balanced_weights(df).collect()}
     assert weights == pytest.approx({0: 4 / 6, 1: 2.0})
     assert models.balanced_weights(df).filter(F.col("w").isNull()).count() == 0
+
+
+def test_random_intervals_cover_valid_spans():
+    spans = intervals.random_intervals(7, trees=20, seed=1)
+    assert spans == sorted(set(spans))
+    assert all(0 <= s < e <= 7 and e - s >= 3 for s, e in spans)
+    assert intervals.random_intervals(2, trees=5) == [(0, 2)]
+
+
+def test_interval_summaries_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    windows = rng.normal(size=(6, 5, 3))
+    windows[0, 2, 1] = 0.0
+    windows[1] = 4.0  # a flat window: zero deviation and slope
+    spans = [(0, 3), (1, 5), (2, 4), (4, 5)]
+    df = spark.createDataFrame(
+        [(i, w.tolist()) for i, w in enumerate(windows)], "i int, features array<array<double>>"
+    )
+    got = df.select("i", intervals.interval_summaries(F.col("features"), 3, spans).alias("z")).orderBy("i").collect()
+    for r in got:
+        w = windows[r["i"]]
+        want = []
+        for s, e in spans:
+            seg = w[s:e]
+            steps = np.arange(e - s)
+            slope = [np.polyfit(steps, seg[:, j], 1)[0] if e - s > 1 else 0.0 for j in range(3)]
+            want += [*seg.mean(axis=0), *seg.std(axis=0), *slope]
+        assert np.allclose(r["z"], want, atol=1e-9)
+    names = intervals.summary_names(["f", "g", "h"], spans)
+    assert len(names) == len(got[0]["z"]) and names[:4] == ["mean[0:3](f)", "mean[0:3](g)", "mean[0:3](h)", "std[0:3](f)"]
+
+
+def test_interval_forest_learns_a_trend(spark):
+    rng = np.random.default_rng(4)
+    start = dt.date(2001, 1, 1)
+
+    def frame(n, side, offset):
+        rows = []
+        for i in range(n):
+            label = int(rng.random() < 0.5)
+            trend = (1.0 if label else -1.0) * np.arange(6) * 0.5
+            window = np.stack([trend + rng.normal(size=6), rng.normal(size=6)], axis=1)
+            rows.append(("S", start + dt.timedelta(days=offset + i), side, window.tolist(), label))
+        return spark.createDataFrame(rows, "stock string, date date, side string, features array<array<double>>, label int")
+
+    train, test = frame(300, "train", 0), frame(100, "test", 1000)
+    rows = intervals.interval_forest(train, test, 2, 6, KEYS, trees=15).collect()
+    assert len(rows) == 100
+    for r in rows:
+        assert sum(r["probability"]) == pytest.approx(1.0, abs=1e-9)
+        assert r["prediction"] == int(np.argmax(r["probability"]))
+    assert np.mean([r["prediction"] == r["label"] for r in rows]) > 0.9
+
+
+def test_sweep_discriminant_is_exact_per_feature(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(260, 3))
+    y = (x[:, 0] + rng.normal(scale=0.5, size=260) > 0.2).astype(int)
+    x[:, 2] = 1.5  # a constant feature: no variance, priors only
+    train = _frame(spark, x[:200], y[:200], "train")
+    test = _frame(spark, x[200:], y[200:], "test")
+    names = ["f0", "f1", "f2"]
+    out = sweep.sweep_predictions(train, test, names, 2, KEYS).cache()
+    assert out.count() == 60 * 3 * len(sweep.SWEEP_MODELS)
+    xt, yt = x[:200], y[:200]
+    priors = np.array([(yt == k).mean() for k in (0, 1)])
+    for j, name in enumerate(names):
+        got = out.filter((F.col("model") == "discriminant") & (F.col("target") == name)).orderBy("date").collect()
+        means = np.array([xt[yt == k, j].mean() for k in (0, 1)])
+        var = sum(((xt[yt == k, j] - means[k]) ** 2).sum() for k in (0, 1)) / (200 - 2)
+        inv = 1.0 / var if var > 0 else 0.0
+        scores = np.outer(x[200:, j], inv * means) - 0.5 * inv * means**2 + np.log(priors)
+        expected = np.exp(scores - scores.max(axis=1, keepdims=True))
+        expected /= expected.sum(axis=1, keepdims=True)
+        assert np.allclose([r["probability"] for r in got], expected, atol=1e-9)
+    for r in out.collect():
+        assert sum(r["probability"]) == pytest.approx(1.0, abs=1e-9)
+        assert r["prediction"] in (0, 1)
+    tree_accuracy = out.filter((F.col("target") == "f0") & (F.col("model") == "forest_63")).select(
+        F.avg((F.col("prediction") == F.col("label")).cast("double"))
+    ).first()[0]
+    assert tree_accuracy > 0.7
