@@ -57,6 +57,19 @@ def vectorize(samples: DataFrame, order: str = "time_major") -> DataFrame:
     return samples.withColumn("x", array_to_vector(flatten_window(F.col("features"), order)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """At least one partition per core for rows that iterative fits rescan.
+
+    A small sample table is written as one or two files; without this every
+    pass of a forest, boosting round or Newton step would run as one task.
+    Larger tables keep the partitioning they were read with.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def balanced_weights(train: DataFrame) -> DataFrame:
     """Add ``w``: n / (K * n_k) for the row's class."""
     # One row per class present: a broadcast bounded by the class count.
@@ -87,11 +100,14 @@ def _binary_prediction(scored: DataFrame, keep: Sequence[str], probability: Colu
 def logistic(train: DataFrame, test: DataFrame, classes: int, keep: Sequence[str]) -> DataFrame:
     """Class-balanced L2 logistic regression with an unpenalised intercept.
 
-    Minimises 0.5 |w|^2 + sum_i weight_i * logloss_i.  MLlib minimises
+    Minimises 0.5 |w|^2 + sum_i weight_i * logloss_i.  Two classes are
+    solved by Newton's method; for more, MLlib minimises
     (1/W) sum_i weight_i * logloss_i + (reg/2) |w|^2 with W the total weight,
     so reg = 1 / W gives the same optimum (features not standardised).
     """
     weighted = balanced_weights(train)
+    if classes == 2:
+        return _newton_logistic(weighted, test, keep)
     total = weighted.agg(F.sum("w")).first()[0]
     model = LogisticRegression(
         featuresCol="x",
@@ -112,6 +128,21 @@ def logistic(train: DataFrame, test: DataFrame, classes: int, keep: Sequence[str
     return _finish(scored, keep, probability)
 
 
+def _newton_logistic(weighted: DataFrame, test: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Binary case: the same optimum by Newton's method, about ten passes
+    over the training rows instead of hundreds of quasi-Newton ones."""
+    flat = flatten_window(F.col("features"))
+    dim = int(weighted.select(F.size(flat).alias("d")).first()["d"]) + 1
+    penalty = np.ones(dim)
+    penalty[-1] = 0.0  # the intercept is not penalised
+    beta, _, _ = newton_logit(
+        weighted, F.concat(flat, F.array(F.lit(1.0))), dim, max_iter=100, tol=1e-9, weight=F.col("w"), penalty=penalty
+    )
+    eta = _dot(flat, beta[:-1]) + F.lit(float(beta[-1]))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    return _binary_prediction(test.withColumn("_p", p), keep, F.array(F.lit(1.0) - F.col("_p"), F.col("_p")))
+
+
 def _platt(train_scores: DataFrame) -> tuple[float, float]:
     """Fit p = sigmoid(a * margin + b) on (margin, label) training rows."""
     calibrator = LogisticRegression(
@@ -400,7 +431,8 @@ def independent_columns(gram: np.ndarray, tol: float = 1e-9) -> list[int]:
 
 
 def _logit_partials(batches, beta: np.ndarray):
-    """Per-partition gradient, information matrix and log-likelihood of a logit."""
+    """Per-partition gradient, information matrix and log-likelihood of a
+    logit, each row counted with its weight ``w``."""
     dim = len(beta)
     grad = np.zeros(dim)
     info = np.zeros((dim, dim))
@@ -412,31 +444,47 @@ def _logit_partials(batches, beta: np.ndarray):
         seen = True
         x = np.stack(batch["xs"].to_numpy()).astype(float)
         y = batch["label"].to_numpy().astype(float)
+        w = batch["w"].to_numpy().astype(float)
         eta = x @ beta
         p = 1.0 / (1.0 + np.exp(-eta))
-        grad += x.T @ (y - p)
-        info += (x * (p * (1.0 - p))[:, None]).T @ x
-        loglik += float(np.sum(y * eta - np.logaddexp(0.0, eta)))
+        grad += x.T @ (w * (y - p))
+        info += (x * (w * p * (1.0 - p))[:, None]).T @ x
+        loglik += float(np.sum(w * (y * eta - np.logaddexp(0.0, eta))))
     if seen:
         yield pd.DataFrame({"g": [grad.tolist()], "h": [info.ravel().tolist()], "ll": [loglik]})
 
 
 def newton_logit(
-    rows: DataFrame, vector: Column, dim: int, max_iter: int = 100, tol: float = 1e-10
+    rows: DataFrame,
+    vector: Column,
+    dim: int,
+    max_iter: int = 100,
+    tol: float = 1e-10,
+    weight: Column | None = None,
+    penalty: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Maximum-likelihood logit (no penalty) by Newton's method.
+    """Logit coefficients by Newton's method: maximum likelihood, or with
+    row weights and an L2 penalty, the minimum of
+    0.5 * sum_j penalty_j * beta_j^2 - sum_i weight_i * loglik_i.
 
     Each iteration is one distributed pass: partitions return their
     gradient and information matrix (d and d x d numbers), which are summed
-    with one aggregate.  Returns (coefficients, covariance = inverse
-    information at the optimum, converged).
+    with one aggregate.  A step that raises the objective is halved.
+    Returns (coefficients, covariance = inverse unpenalised information,
+    converged).
     """
     from pyspark.ml.stat import Summarizer
 
-    data = rows.select(F.col("label").cast("double").alias("label"), vector.alias("xs"))
+    data = rows.select(
+        F.col("label").cast("double").alias("label"),
+        vector.alias("xs"),
+        (F.lit(1.0) if weight is None else weight.cast("double")).alias("w"),
+    )
+    ridge = np.zeros(dim) if penalty is None else np.asarray(penalty, dtype=float)
     beta = np.zeros(dim)
     info = np.eye(dim)
     converged = False
+    best_objective, best_beta = math.inf, beta
     for _ in range(max_iter):
         current = beta.copy()
         partial = data.mapInPandas(
@@ -445,10 +493,19 @@ def newton_logit(
         total = partial.agg(
             Summarizer.sum(array_to_vector(F.col("g"))).alias("g"),
             Summarizer.sum(array_to_vector(F.col("h"))).alias("h"),
+            F.sum("ll").alias("ll"),
         ).first()
-        grad = np.asarray(total["g"].toArray())
+        objective = 0.5 * float(ridge @ (beta * beta)) - float(total["ll"] or 0.0)
+        if objective > best_objective + 1e-12 * abs(best_objective):
+            beta = 0.5 * (beta + best_beta)
+            if np.max(np.abs(beta - best_beta)) < tol * max(1.0, np.max(np.abs(best_beta))):
+                beta, converged = best_beta, True
+                break
+            continue
+        best_objective, best_beta = objective, beta
+        grad = np.asarray(total["g"].toArray()) - ridge * beta
         info = np.asarray(total["h"].toArray()).reshape(dim, dim)
-        step = np.linalg.lstsq(info, grad, rcond=None)[0]
+        step = np.linalg.lstsq(info + np.diag(ridge), grad, rcond=None)[0]
         beta = beta + step
         if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
             converged = True

@@ -43,6 +43,8 @@ class Prepared:
     features: list[str]
     classes: int
     window: int
+    panel: DataFrame | None = None
+    settings: sample_ops.SampleSettings = sample_ops.SampleSettings()
 
 
 def prepare(
@@ -50,14 +52,18 @@ def prepare(
     data_dir: str,
     settings: sample_ops.SampleSettings = sample_ops.SampleSettings(),
 ) -> Prepared:
-    samples, features, _ = study.stock_sample_set(spark, data_dir, settings)
+    _, features, with_y = study.stock_sample_set(spark, data_dir, settings)
+    # The labelled panel is written once; samples and baselines both read it
+    # instead of rebuilding it from the trade registry.
+    panel = materialize(with_y, "model_panel")
+    samples = sample_ops.build_samples(panel, features, settings)
     written = study.write_samples(
         samples.select(*study.SAMPLE_COLUMNS), features, fresh_folder(spark, "model_samples")
     )
     vectors = models.vectorize(written)
-    train = vectors.filter(F.col("side") == panel_ops.TRAIN).persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.spread(vectors.filter(F.col("side") == panel_ops.TRAIN)).persist(StorageLevel.MEMORY_AND_DISK)
     test = vectors.filter(F.col("side") == panel_ops.TEST)
-    return Prepared(train, test, features, settings.classes, settings.window)
+    return Prepared(train, test, features, settings.classes, settings.window, panel, settings)
 
 
 # ---------------------------------------------------------------------------
@@ -163,8 +169,11 @@ def compare_models(p: Prepared, baselines: DataFrame, target: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics per target and model, written with the confusion table."""
     p = prepare(spark, data_dir)
-    baselines = study.baseline_predictions(spark, data_dir).select("model", *PREDICTION_COLUMNS)
-    predictions = compare_models(p, baselines, study.PRICE_TARGET)
+    test_labels = p.test.select("stock", "date", "label")
+    baselines = study.baseline_rows(test_labels, p.panel, p.features, p.settings).select("model", *PREDICTION_COLUMNS)
+    # Written once: the confusion and metric tables both scan it, and the
+    # baselines behind it rebuild their series from the raw tables.
+    predictions = materialize(compare_models(p, baselines, study.PRICE_TARGET), "model_predictions")
     out = fresh_folder(spark, "model_comparison")
     _, metrics = write_experiment(predictions, out, classes=p.classes)
     return metrics.select("target", "model", *METRIC_COLUMNS)
@@ -183,7 +192,9 @@ def single_feature_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model fitted on each feature alone and scored on the test
     samples; one metric row per (feature, model), written."""
     p = prepare(spark, data_dir)
-    predictions = sweep.sweep_predictions(p.train, p.test, p.features, p.classes, KEYS)
+    predictions = materialize(
+        sweep.sweep_predictions(p.train, p.test, p.features, p.classes, KEYS), "sweep_predictions"
+    )
     metrics = evaluation.metric_table(predictions, p.classes, ["target", "model"])
     path = fresh_folder(spark, "single_feature_sweep")
     write_parquet(metrics.withColumnRenamed("target", "feature").coalesce(1), path)

@@ -355,6 +355,17 @@ def baseline_predictions(
     """Majority and persistence predictions for every test sample."""
     samples, features, with_y = stock_sample_set(spark, data_dir, settings)
     test = samples.filter(F.col("side") == panel_ops.TEST).select("stock", "date", "label")
+    return baseline_rows(test, with_y, features, settings)
+
+
+def baseline_rows(
+    test: DataFrame,
+    with_y: DataFrame,
+    features: Sequence[str],
+    settings: sample_ops.SampleSettings = sample_ops.SampleSettings(),
+) -> DataFrame:
+    """Majority and persistence predictions for test samples (stock, date,
+    label), the persistence labels taken from the unsplit panel ``with_y``."""
     unsplit = sample_ops.unsplit_samples(with_y, features, settings)
     majority = evaluation.majority_baseline(test, settings.classes)
     persistence = evaluation.persistence_baseline(test, unsplit, settings.horizon, settings.classes)
