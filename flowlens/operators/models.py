@@ -185,7 +185,12 @@ def linear_svm(train: DataFrame, test: DataFrame, classes: int, keep: Sequence[s
 
 
 # ---------------------------------------------------------------------------
-# Trees.
+# Trees.  Forest fits keep each row's current node id between passes
+# (cacheNodeIds) instead of shipping all trees to the tasks on every pass;
+# for deep forests that is several times faster, and the id column is
+# checkpointed under the shared folder to keep its lineage short.  Boosting
+# grows one shallow tree per round, where the cached ids and their
+# checkpoints cost more than they save.
 
 
 def forests(
@@ -194,6 +199,7 @@ def forests(
     """Class-balanced random forests (the three study variants by default);
     returns predictions and the fitted models by name."""
     weighted = balanced_weights(train)
+    shared_root(train.sparkSession)
     outputs, fitted = [], {}
     for name, trees, depth, rule in variants:
         model = RandomForestClassifier(
@@ -205,6 +211,7 @@ def forests(
             featureSubsetStrategy=rule,
             impurity="gini",
             seed=SEED,
+            cacheNodeIds=True,
         ).fit(weighted)
         fitted[name] = model
         scored = model.transform(test)
