@@ -26,8 +26,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces packed together in one task.  Each task leaves at most about one
 #: sequence partly filled, so more pieces a task waste less and take more memory.
-PIECES_PER_TASK = 16_384
-OUTPUT_BYTES = 16 << 20
+PIECES_PER_TASK = 8_192
+OUTPUT_BYTES = 8 << 20
 
 
 def tokenize_pieces(

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a Python worker keeps; the store is emptied when full.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 #: Latin-1 characters for which lower-casing and splitting a text at white
 #: space first changes no id.
 PLAIN = bytes({*b"\t\n\r", *range(0x20, 0x7F), *range(0xA1, 0x100)} - {0xAA, 0xAD, 0xBA})
