@@ -24,6 +24,10 @@ NO_AGE = "no-age"
 HOUSEHOLDS = "Households"
 
 
+# A year-first date, alone or followed by a time of day.
+DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$"
+
+
 def col(name: str) -> Column:
     """A column by exact name, safe for names with spaces, dots or dashes."""
     return F.col(f"`{name.replace('`', '``')}`")
@@ -42,12 +46,10 @@ def simple_return(now: Column, before: Column) -> Column:
 def parse_year_first(text: Column) -> Column:
     """Parse ``yyyy-MM-dd`` text, optionally followed by a time of day.
 
-    The time of day is discarded; unparseable text gives NULL.
+    Any valid time of day, with or without seconds and fractions, is
+    discarded; unparseable text gives NULL.
     """
-    return F.coalesce(
-        F.try_to_date(text, "yyyy-MM-dd"),
-        F.try_to_date(text, "yyyy-MM-dd HH:mm:ss"),
-    )
+    return F.when(text.rlike(DATE_AND_TIME), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_day_first(text: Column) -> Column:
@@ -140,7 +142,3 @@ def decode_probability(p: Column) -> tuple[Column, Column]:
     prediction = F.when(p.isNotNull(), (p > 0.5).cast("int"))
     probability = F.when(p.isNotNull(), F.array(F.lit(1.0) - p, p))
     return prediction, probability
-
-
-def zero_fill(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0.0))

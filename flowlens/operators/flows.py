@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.expressions import (
+    BUY,
     HOUSEHOLDS,
+    SELL,
     buy_volume,
     col,
     ratio,
@@ -44,10 +46,6 @@ METRICS = [
     "activity",
 ]
 
-# Upper bound on distinct categories; the category list is collected to the
-# driver and spread into columns, so its size must stay small.
-MAX_CATEGORIES = 10_000
-
 
 def buy_sell_volume(clean: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Summed buy and sell volume at any grain; a missing side is 0."""
@@ -278,11 +276,8 @@ def category_dictionary(clean: DataFrame) -> DataFrame:
 
 
 def category_list(clean: DataFrame) -> list[str]:
-    """The sorted category list shared by every stock (checked to be small)."""
-    rows = clean.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; choose fewer fields")
-    return sorted(r["category"] for r in rows)
+    """The sorted category list shared by every stock, bounded by the attribute domains."""
+    return sorted(r["category"] for r in clean.select("category").distinct().collect())
 
 
 def daily_metrics(clean: DataFrame, household_sector: str = HOUSEHOLDS) -> DataFrame:
@@ -361,23 +356,6 @@ def spread_categories(
     return wide.select("stock", "date", *renamed)
 
 
-def gather_categories(
-    wide: DataFrame, categories: Sequence[str], values: Sequence[str] = METRICS
-) -> DataFrame:
-    """Back to long form: every (stock, date) row times every category."""
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("category"),
-                *[col(wide_name(c, m)).alias(m) for m in values],
-            )
-            for c in categories
-        ]
-    )
-    exploded = wide.select("stock", "date", F.explode(cells).alias("cell"))
-    return exploded.select("stock", "date", "cell.category", *[f"cell.{m}" for m in values])
-
-
 def flow_features_from(
     clean: DataFrame,
     categories: Sequence[str] | None = None,
@@ -394,9 +372,19 @@ def flow_features(
     categories: Sequence[str] | None = None,
     household_sector: str = HOUSEHOLDS,
 ) -> DataFrame:
-    """Long flow features: every stock trading day times every category, 0-filled."""
-    wide, cats = flow_features_from(clean, categories, household_sector)
-    return gather_categories(wide, cats)
+    """Long flow features: every stock trading day times every category, 0-filled.
+
+    Categories are looked up as values, never as column names, so those that
+    differ only in case stay apart.
+    """
+    cats = list(categories) if categories is not None else category_list(clean)
+    entry = F.struct("category", F.struct(*[col(m) for m in METRICS]))
+    days = daily_metrics(clean, household_sector).groupBy("stock", "date").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("found")
+    )
+    cells = days.select("stock", "date", "found", F.explode(F.array(*[F.lit(c) for c in cats]).cast("array<string>")).alias("category"))
+    values = F.element_at("found", F.col("category"))
+    return cells.select(*KEYS, *[F.coalesce(values[m], F.lit(0.0)).alias(m) for m in METRICS])
 
 
 def densify_calendar(
@@ -412,3 +400,31 @@ def densify_calendar(
     grid = stock_days.select("stock", "date", F.explode(F.array(*[F.lit(c) for c in cats])).alias("category"))
     joined = grid.join(rows, KEYS, "left")
     return joined.select(*KEYS, *[F.coalesce(col(v), F.lit(0.0)).alias(v) for v in values])
+
+
+def descriptive_statistics(clean: DataFrame) -> DataFrame:
+    """Trades, investors, days, volume, typical size and concentration per stock and category.
+
+    Volumes are summed per owner first, so a nominee account with a large
+    share of all trades is one row by the time the shares are compared.
+    """
+    keys = ["stock", "category"]
+    traded = clean.filter(F.col("transaction_type").isin(BUY, SELL))
+    owners = traded.groupBy(*keys, "owner_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("volume").alias("volume"))
+    totals = owners.groupBy(*keys).agg(
+        F.sum("rows").alias("trades"),
+        F.count("owner_id").alias("investors"),
+        F.sum("volume").alias("volume"),
+        F.max(F.when(F.col("owner_id").isNotNull(), F.col("volume"))).alias("largest"),
+    )
+    days = traded.select(*keys, "date").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("trading_days"))
+    typical = traded.groupBy(*keys).agg(F.median("volume").alias("median_volume"))
+    return totals.join(days, keys).join(typical, keys).select(
+        *keys,
+        "trades",
+        "investors",
+        "trading_days",
+        "volume",
+        "median_volume",
+        ratio(F.col("largest"), F.col("volume")).alias("largest_share"),
+    )

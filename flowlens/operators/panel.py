@@ -49,16 +49,19 @@ def in_period(df: DataFrame, start: dt.date = STUDY_START, end: dt.date = STUDY_
 
 def feature_panel(
     prices: DataFrame,
-    wide_flows: DataFrame,
+    wide_flows: DataFrame | None = None,
     start: dt.date = STUDY_START,
     end: dt.date = STUDY_END,
 ) -> DataFrame:
     """Price rows of the period joined with the wide flows of the same day.
 
     Quote days without trades get 0 features; trade days without a quote
-    vanish.  Every NULL becomes 0 except the close.
+    vanish.  Every NULL becomes 0 except the close.  Without flows the panel
+    holds the price features alone.
     """
-    joined = in_period(prices, start, end).join(wide_flows, ["stock", "date"], "left")
+    joined = in_period(prices, start, end)
+    if wide_flows is not None:
+        joined = joined.join(wide_flows, ["stock", "date"], "left")
     kept = ("stock", "date", "close")
     return joined.select(
         *[

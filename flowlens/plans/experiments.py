@@ -11,7 +11,7 @@ them many times.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,13 +120,15 @@ def interval_forest_classifier(spark: SparkSession, data_dir: str, window: int =
 def neural_classifier(spark: SparkSession, data_dir: str, fit_rows: int = 10_000) -> DataFrame:
     """Two-hidden-layer network fitted on the first training samples (by
     date, then stock), early-stopped on the rest, scored on the test
-    samples; predictions and metrics are written."""
+    samples; predictions and metrics are written.
+
+    The fit rows are the first ``fit_rows``, at most four fifths of all, so
+    training always stops on rows it has not seen."""
     p = prepare(spark, data_dir)
-    ranked = global_rank(p.train, F.col("date"), [F.col("stock")])
+    ranked = materialize(global_rank(p.train, F.col("date"), [F.col("stock")]), "ranked_samples")
+    fit_rows = min(fit_rows, ranked.count() * 4 // 5)
     fit = ranked.filter(F.col("rank") <= fit_rows).drop("rank")
     validation = ranked.filter(F.col("rank") > fit_rows).drop("rank")
-    if validation.isEmpty():
-        validation = fit
     predictions = models.neural(fit, validation, p.test, p.classes, KEYS)
     out = fresh_folder(spark, "neural_classifier")
     write_parquet(predictions, f"{out}/predictions")
@@ -295,24 +297,38 @@ def flow_targets(features: Sequence[str]) -> list[str]:
     return [f for f in features if f.endswith("_net_scaled_volume1")]
 
 
-def autoregressive_table(spark: SparkSession, data_dir: str, intercept: bool, window: int = 1, h: int = 1) -> DataFrame:
-    """Per target: its own feature replaced by its W-row lag, strided rows,
-    then the last-step logit."""
+def autoregressive_rows(
+    spark: SparkSession, data_dir: str, window: int = 1, h: int = 1
+) -> tuple[list[str], Iterator[tuple[str, DataFrame]]]:
+    """Feature names, and per investor-flow target its written last-step rows of both sides.
+
+    The target's own feature is replaced by its value ``window`` rows
+    earlier.  Series are thinned before rows without that value are dropped,
+    so every target keeps the same rows.  The panel is written once for all.
+    """
     base = study.load_study(spark, data_dir, window=window, horizon=h)
-    w = Window.partitionBy("stock").orderBy("date")
+    panel = materialize(base.panel.select("stock", "date", *[col(f) for f in base.features]), "flow_panel")
+    series = Window.partitionBy("stock").orderBy("date")
     settings = sample_ops.SampleSettings(window=window, horizon=h)
-    results = []
-    for target in flow_targets(base.features):
-        lagged = (
-            base.panel.withColumn("y", col(target))
-            .withColumn(target, F.lag(col(target), window).over(w))
-            .filter(col(target).isNotNull())
-        )
-        samples = sample_ops.build_samples(lagged, base.features, settings)
-        strided = sample_ops.stride_sample(samples, h)
-        train = materialize(_last_step(strided).filter(F.col("side") == panel_ops.TRAIN), "logit_rows")
-        for row in fit_logit(train, base.features, intercept):
-            results.append((target, *row))
+
+    def rows() -> Iterator[tuple[str, DataFrame]]:
+        for target in flow_targets(base.features):
+            lagged = panel.withColumn("y", col(target)).withColumn(target, F.lag(col(target), window).over(series))
+            strided = sample_ops.stride_sample(sample_ops.build_samples(lagged, base.features, settings), h)
+            known = ~F.exists("xs", lambda x: x.isNull())
+            yield target, materialize(_last_step(strided).filter(known), "logit_rows")
+
+    return base.features, rows()
+
+
+def autoregressive_table(spark: SparkSession, data_dir: str, intercept: bool, window: int = 1, h: int = 1) -> DataFrame:
+    """Coefficients of the last-step logit per investor-flow target, fitted on the train side."""
+    features, targets = autoregressive_rows(spark, data_dir, window, h)
+    results = [
+        (target, *row)
+        for target, rows in targets
+        for row in fit_logit(rows.filter(F.col("side") == panel_ops.TRAIN), features, intercept)
+    ]
     frame = spark.createDataFrame(
         results, "target string, feature string, coefficient double, std_error double, z double, p_value double"
     )
@@ -321,6 +337,20 @@ def autoregressive_table(spark: SparkSession, data_dir: str, intercept: bool, wi
     return spark.read.parquet(path).select("target", *LOGIT_COLUMNS)
 
 
+def autoregressive_logit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of the no-intercept autoregressive logit per investor-flow target, written."""
+    features, targets = autoregressive_rows(spark, data_dir)
+    scored = None
+    for target, rows in targets:
+        table = fit_logit(rows.filter(F.col("side") == panel_ops.TRAIN), features)
+        test = _scored_logit(rows.filter(F.col("side") == panel_ops.TEST), table, intercept=False)
+        test = test.withColumn("target", F.lit(target)).withColumn("model", F.lit("logit"))
+        scored = test if scored is None else scored.unionByName(test)
+    path = fresh_folder(spark, "autoregressive_logit_scores")
+    write_parquet(evaluation.metric_table(scored, 2, ["target", "model"]).coalesce(1), path)
+    return spark.read.parquet(path).select("target", *METRIC_COLUMNS)
+
+
 def autoregressive_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-intercept autoregressive logit per investor-flow target."""
     return autoregressive_table(spark, data_dir, intercept=False)

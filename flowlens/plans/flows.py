@@ -87,6 +87,11 @@ def total_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.total_volume_share(flows.buy_sell_volume(_clean(spark, data_dir)))
 
 
+def descriptive_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who trades each stock, how much, how often and how concentrated, per category."""
+    return flows.descriptive_statistics(_clean(spark, data_dir))
+
+
 def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of a sector's investors in a stock who traded on the day."""
     return flows.group_activity(_clean(spark, data_dir))
@@ -426,3 +431,17 @@ FLOW_FEATURES_BY_ATTRIBUTES_SQL = _flow_features_sql(category_sql="sector || ' '
 EXPORT_FEATURES_SQL = f"""
 SELECT stock, date, category, net_scaled_volume1 FROM ({FLOW_FEATURES_SQL}) f
 """
+
+DESCRIPTIVE_STATISTICS_SQL = f"""
+WITH {CLEAN_TRADES_SQL},
+traded AS (SELECT * FROM clean WHERE transaction_type IN (10, 20)),
+owners AS (
+  SELECT stock, category, max(v) AS largest
+  FROM (SELECT stock, category, owner_id, sum(volume) AS v FROM traded
+        WHERE owner_id IS NOT NULL GROUP BY ALL) GROUP BY ALL
+)
+SELECT t.stock, t.category, count(*) AS trades, count(DISTINCT owner_id) AS investors,
+       count(DISTINCT date) AS trading_days, sum(volume) AS volume, median(volume) AS median_volume,
+       any_value(largest) / nullif(sum(volume), 0) AS largest_share
+FROM traded t LEFT JOIN owners o USING (stock, category) GROUP BY t.stock, t.category
+"""

@@ -14,10 +14,11 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.expressions import col, direction_label, flatten_window, one_hot, simple_return
+from flowlens.functions.expressions import col, direction_label, one_hot, simple_return
+from flowlens.functions.expressions import flatten_window as flat_vector
 from flowlens.operators import evaluation, flows, panel as panel_ops, prices, samples as sample_ops
 from flowlens.operators.ordering import global_rank
 from flowlens.plans.ingest import CLEAN_INDEX_SQL, CLEAN_QUOTES_SQL
@@ -59,9 +60,17 @@ def load_study(
     start: dt.date = panel_ops.STUDY_START,
     end: dt.date = panel_ops.STUDY_END,
     feature_patterns: Sequence[str] = panel_ops.SECTORS,
+    with_flows: bool = True,
 ) -> Study:
     """Build the study panel: price features on the full history, restricted
-    to the period, with the wide flow features of the same day."""
+    to the period, with the wide flow features of the same day.
+
+    Jobs that need labels only pass ``with_flows=False`` and read no trades;
+    the panel's one feature is then the day's volume.
+    """
+    if not with_flows:
+        price_rows = load_prices(spark, data_dir, k=horizon, n=window)
+        return Study(panel_ops.feature_panel(price_rows, None, start, end), ["volume"], [], price_rows)
     clean = clean_trades(read_trades(spark, data_dir))
     wide, categories = flows.flow_features_from(clean)
     price_rows = load_prices(spark, data_dir, k=horizon, n=window)
@@ -82,9 +91,10 @@ def stock_sample_set(
     spark: SparkSession,
     data_dir: str,
     settings: sample_ops.SampleSettings = sample_ops.SampleSettings(),
+    with_flows: bool = True,
 ) -> tuple[DataFrame, list[str], DataFrame]:
     """(samples, feature names, panel rows with y) for price-direction labels."""
-    study = load_study(spark, data_dir, window=settings.window, horizon=settings.horizon)
+    study = load_study(spark, data_dir, window=settings.window, horizon=settings.horizon, with_flows=with_flows)
     with_y = price_target(study, settings.horizon)
     samples = sample_ops.build_samples(with_y, study.features, settings)
     return samples, study.features, with_y
@@ -177,6 +187,36 @@ def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_study(spark, data_dir).panel
 
 
+def flow_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category's daily flow in a stock goes with the same and the next day's return."""
+    base = load_study(spark, data_dir)
+    flow_of = lambda c: F.struct(F.lit(c).alias("category"), col(flows.wide_name(c, "net_scaled_volume1")).alias("flow"))
+    series = Window.partitionBy("stock").orderBy("date")
+    rows = base.panel.select(
+        "stock",
+        simple_return(F.col("close"), F.lag("close").over(series)).alias("return"),
+        F.array(*map(flow_of, base.categories)).alias("now"),
+        F.lag(F.array(*map(flow_of, base.categories))).over(series).alias("before"),
+    )
+    cells = rows.select("stock", "return", F.inline(F.arrays_zip("now", "before"))).select(
+        "stock",
+        "now.category",
+        F.when(F.col("return").isNotNull(), F.col("now.flow")).alias("now"),
+        F.when(F.col("return").isNotNull(), F.col("before.flow")).alias("before"),
+        "return",
+    )
+
+    def correlation(flow: str) -> Column:
+        varies = (F.min(flow) < F.max(flow)) & (F.min("return") < F.max("return"))
+        return F.when(varies, F.corr(flow, "return"))
+
+    return cells.groupBy("stock", "category").agg(
+        correlation("now").alias("same_day_correlation"),
+        correlation("before").alias("next_day_correlation"),
+        F.count("return").alias("n"),
+    )
+
+
 def select_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature and target columns of the panel chosen by name patterns."""
     study = load_study(spark, data_dir)
@@ -185,7 +225,7 @@ def select_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_return(spark: SparkSession, data_dir: str, h: int = 1) -> DataFrame:
     """The close replaced by its h-row return within the study period."""
-    with_y = price_target(load_study(spark, data_dir, horizon=h), h)
+    with_y = price_target(load_study(spark, data_dir, horizon=h, with_flows=False), h)
     return with_y.filter(F.col("y").isNotNull()).select("stock", "date", "y")
 
 
@@ -200,8 +240,10 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.time_split(target_return(spark, data_dir)).select("stock", "date", "side")
 
 
-def _split_rows(spark: SparkSession, data_dir: str, window: int = 1) -> tuple[DataFrame, list[str]]:
-    study = load_study(spark, data_dir, window=window)
+def _split_rows(
+    spark: SparkSession, data_dir: str, window: int = 1, with_flows: bool = True
+) -> tuple[DataFrame, list[str]]:
+    study = load_study(spark, data_dir, window=window, with_flows=with_flows)
     with_y = price_target(study).filter(F.col("y").isNotNull())
     return panel_ops.time_split(with_y), study.features
 
@@ -215,7 +257,7 @@ def sliding_windows(spark: SparkSession, data_dir: str, window: int = 1) -> Data
 
 def lead_labels(spark: SparkSession, data_dir: str, h: int = 1) -> DataFrame:
     """Each window labelled by the direction h rows later on the same side."""
-    rows, features = _split_rows(spark, data_dir)
+    rows, features = _split_rows(spark, data_dir, with_flows=False)
     windows = sample_ops.sliding_windows(rows, features, 1)
     return sample_ops.lead_labels(windows, h).select("stock", "side", "date", "label")
 
@@ -245,14 +287,14 @@ def exclude_target_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator arrays for the binary sample labels."""
-    samples, _, _ = stock_sample_set(spark, data_dir)
+    samples, _, _ = stock_sample_set(spark, data_dir, with_flows=False)
     return samples.select("stock", "side", "date", one_hot(F.col("label"), 2).alias("one_hot"))
 
 
 def flatten_window(spark: SparkSession, data_dir: str, order: str = "time_major") -> DataFrame:
     """Sample windows flattened into one vector (time-major by default)."""
     samples, _, _ = stock_sample_set(spark, data_dir)
-    return samples.select("stock", "side", "date", flatten_window(F.col("features"), order).alias("vector"))
+    return samples.select("stock", "side", "date", flat_vector(F.col("features"), order).alias("vector"))
 
 
 def slice_features(spark: SparkSession, data_dir: str, only: str = HOUSEHOLD_FLOW_TARGET) -> DataFrame:
@@ -277,15 +319,12 @@ def own_lag(spark: SparkSession, data_dir: str, target: str = HOUSEHOLD_FLOW_TAR
 
 def minmax_scale(spark: SparkSession, data_dir: str, column: str = PRICE_TARGET) -> DataFrame:
     """A panel column rescaled to [0, 1] over all its non-NULL values."""
-    panel = load_study(spark, data_dir).panel
-    lo, hi = panel.agg(F.min(col(column)), F.max(col(column))).first()
-    x = col(column)
-    if lo is None:
-        scaled = F.lit(None).cast("double")
-    elif hi == lo:
-        scaled = F.when(x.isNotNull(), F.lit(0.0))
-    else:
-        scaled = (x - F.lit(lo)) / F.lit(hi - lo)
+    panel = load_study(spark, data_dir, with_flows=column not in prices.PRICE_FEATURE_COLUMNS).panel
+    # One row, joined to every other.
+    bounds = panel.agg(F.min(col(column)).alias("_low"), F.max(col(column)).alias("_high"))
+    x, low, high = col(column), F.col("_low"), F.col("_high")
+    scaled = F.when(x.isNotNull(), F.when(high == low, F.lit(0.0)).otherwise(F.try_divide(x - low, high - low)))
+    panel = panel.crossJoin(F.broadcast(bounds))
     return panel.select("stock", "date", scaled.alias("scaled"))
 
 
@@ -295,7 +334,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, column: str = PRICE_TARGET)
 
 def validation_split(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
     """The first n training samples (by date, then stock) fit; the rest validate."""
-    samples, _, _ = stock_sample_set(spark, data_dir)
+    samples, _, _ = stock_sample_set(spark, data_dir, with_flows=False)
     train = samples.filter(F.col("side") == panel_ops.TRAIN).select("stock", "date")
     ranked = global_rank(train, F.col("date"), [F.col("stock")])
     return ranked.select(
@@ -306,7 +345,7 @@ def validation_split(spark: SparkSession, data_dir: str, n: int = 10_000) -> Dat
 def fractional_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled samples ordered by date then stock: first 2/3 train, up to 3/4
     validation, the rest test."""
-    samples, _, _ = stock_sample_set(spark, data_dir)
+    samples, _, _ = stock_sample_set(spark, data_dir, with_flows=False)
     keys = samples.select("stock", "side", "date")
     return ordered_parts(keys, [F.col("stock"), F.col("side")])
 
@@ -328,7 +367,7 @@ HASH_BUCKETS = 1024
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = STRATIFIED_SEED) -> DataFrame:
     """Seeded 60/20/20 split within each class, ordered by a hash of the key."""
-    samples, _, _ = stock_sample_set(spark, data_dir)
+    samples, _, _ = stock_sample_set(spark, data_dir, with_flows=False)
     keyed = samples.select("stock", "side", "date", "label").withColumn(
         "_h", F.xxhash64(F.lit(seed), "stock", "side", "date")
     )
@@ -353,7 +392,7 @@ def baseline_predictions(
     settings: sample_ops.SampleSettings = sample_ops.SampleSettings(),
 ) -> DataFrame:
     """Majority and persistence predictions for every test sample."""
-    samples, features, with_y = stock_sample_set(spark, data_dir, settings)
+    samples, features, with_y = stock_sample_set(spark, data_dir, settings, with_flows=False)
     test = samples.filter(F.col("side") == panel_ops.TEST).select("stock", "date", "label")
     return baseline_rows(test, with_y, features, settings)
 
@@ -421,7 +460,7 @@ def metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights of the pooled training samples."""
-    samples, _, _ = stock_sample_set(spark, data_dir)
+    samples, _, _ = stock_sample_set(spark, data_dir, with_flows=False)
     return evaluation.class_weights(samples.filter(F.col("side") == panel_ops.TRAIN))
 
 

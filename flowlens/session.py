@@ -1,13 +1,13 @@
 """Spark session helpers: building a session and finding the shared work folder.
 
 Jobs that write tables or cut lineage need a folder every executor can
-reach.  On a cluster that is the folder named by ``spark.checkpoint.dir``;
-the helpers here read it from the session and only fall back to a fresh
-local folder when the setting is absent (single-machine runs and tests).
+reach: the one named by ``spark.checkpoint.dir``.  Only a session on a single
+machine may go without the setting and then gets a fresh local folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -49,18 +49,20 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for written tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    does this create a fresh local folder and register it, which is what a
-    single-machine run or a test wants.
+    Reads ``spark.checkpoint.dir`` from the session.  When it is unset, a
+    local session gets one fresh folder; any other is an error, since its
+    executors could not reach a folder of the driver.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         _ensure_context_checkpoint(spark, root)
         return root.rstrip("/")
-    root = tempfile.mkdtemp(prefix="flowlens-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    _ensure_context_checkpoint(spark, root)
-    return root
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def _ensure_context_checkpoint(spark: SparkSession, root: str) -> None:

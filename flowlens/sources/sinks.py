@@ -60,6 +60,8 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] | None = Non
         df.write.mode(_write_mode(spark, path))
         .option("header", "true")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)

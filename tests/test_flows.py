@@ -109,6 +109,7 @@ def test_wide_columns_follow_naming(ledger):
         (jobs.total_volume_share, jobs.TOTAL_VOLUME_SHARE_SQL),
         (jobs.group_activity, jobs.GROUP_ACTIVITY_SQL),
         (jobs.category_dictionary, jobs.CATEGORY_DICTIONARY_SQL),
+        (jobs.descriptive_statistics, jobs.DESCRIPTIVE_STATISTICS_SQL),
         (jobs.densify_calendar, jobs.DENSIFY_CALENDAR_SQL),
         (jobs.flow_features, jobs.FLOW_FEATURES_SQL),
         (jobs.flow_features_by_attributes, jobs.FLOW_FEATURES_BY_ATTRIBUTES_SQL),
