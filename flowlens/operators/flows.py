@@ -17,7 +17,7 @@ groups and collapses in the map-side partial aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from flowlens.functions.expressions import (
     SELL,
     buy_volume,
     col,
+    parse_year_first,
     ratio,
     sell_volume,
 )
@@ -280,12 +281,27 @@ def category_list(clean: DataFrame) -> list[str]:
     return sorted(r["category"] for r in clean.select("category").distinct().collect())
 
 
-def daily_metrics(clean: DataFrame, household_sector: str = HOUSEHOLDS) -> DataFrame:
-    """The nine metrics for every (stock, date, category) with clean rows.
+#: The first day of the period that a date belongs to.
+Period = Callable[[Column], Column]
 
-    Undefined values are NULL here; ``flow_features`` turns them into 0.
+
+def each_day(date: Column) -> Column:
+    return date
+
+
+def each_week(date: Column) -> Column:
+    """The Monday on or before the date."""
+    return F.date_trunc("week", date).cast("date")
+
+
+def period_metrics(clean: DataFrame, household_sector: str = HOUSEHOLDS, period: Period = each_day) -> DataFrame:
+    """The nine metrics for every (stock, period, category) with clean rows.
+
+    ``date`` becomes the period's first day.  Buyers meet sellers of the same
+    day and price however long the period is.  Undefined values are NULL
+    here; ``flow_features`` turns them into 0.
     """
-    cube = clean.groupBy(*KEYS, "owner_id").agg(
+    cube = clean.withColumn("date", period(F.col("date"))).groupBy(*KEYS, "owner_id").agg(
         F.sum(buy_volume()).alias("buy"),
         F.sum(sell_volume()).alias("sell"),
     )
@@ -315,7 +331,7 @@ def daily_metrics(clean: DataFrame, household_sector: str = HOUSEHOLDS) -> DataF
         ratio(F.col("S"), F.sum("S").over(stock_day)).alias("sell_volume_share"),
         "active",
     )
-    shares = cross_flows(price_levels(clean, household_sector))
+    shares = cross_flows(price_levels(clean, household_sector).withColumn("date", period(F.col("date"))))
     joined = day.join(shares, KEYS, "left").join(members, ["stock", "category"], "left")
     return joined.select(
         *KEYS,
@@ -363,7 +379,7 @@ def flow_features_from(
 ) -> tuple[DataFrame, list[str]]:
     """Wide flow features (zero-filled) and the category list used."""
     cats = list(categories) if categories is not None else category_list(clean)
-    wide = spread_categories(daily_metrics(clean, household_sector), cats)
+    wide = spread_categories(period_metrics(clean, household_sector), cats)
     return wide, cats
 
 
@@ -371,15 +387,16 @@ def flow_features(
     clean: DataFrame,
     categories: Sequence[str] | None = None,
     household_sector: str = HOUSEHOLDS,
+    period: Period = each_day,
 ) -> DataFrame:
-    """Long flow features: every stock trading day times every category, 0-filled.
+    """Long flow features: every period a stock traded in times every category, 0-filled.
 
     Categories are looked up as values, never as column names, so those that
     differ only in case stay apart.
     """
     cats = list(categories) if categories is not None else category_list(clean)
     entry = F.struct("category", F.struct(*[col(m) for m in METRICS]))
-    days = daily_metrics(clean, household_sector).groupBy("stock", "date").agg(
+    days = period_metrics(clean, household_sector, period).groupBy("stock", "date").agg(
         F.map_from_entries(F.collect_list(entry)).alias("found")
     )
     cells = days.select("stock", "date", "found", F.explode(F.array(*[F.lit(c) for c in cats]).cast("array<string>")).alias("category"))
@@ -428,3 +445,54 @@ def descriptive_statistics(clean: DataFrame) -> DataFrame:
         "median_volume",
         ratio(F.col("largest"), F.col("volume")).alias("largest_share"),
     )
+
+
+def flow_revisions(clean: DataFrame) -> DataFrame:
+    """Net scaled volume as known on the trading day and as known in the end.
+
+    ``clean`` keeps ``registration_date``.  Rows registered after their
+    trading day, or without a readable registration date, are late.
+    """
+    traded = clean.filter(F.col("transaction_type").isin(BUY, SELL)).withColumn(
+        "registered", parse_year_first(F.col("registration_date"))
+    )
+    known = F.coalesce(F.col("registered") <= F.col("date"), F.lit(False))
+    sums = traded.groupBy(*KEYS).agg(
+        F.sum(F.when(known, buy_volume()).otherwise(F.lit(0))).alias("known_buy"),
+        F.sum(F.when(known, sell_volume()).otherwise(F.lit(0))).alias("known_sell"),
+        F.sum(buy_volume()).alias("buy"),
+        F.sum(sell_volume()).alias("sell"),
+        F.max("registered").alias("complete_date"),
+    )
+    return sums.select(
+        *KEYS,
+        imbalance(F.col("known_buy"), F.col("known_sell")).alias("known_net_scaled_volume"),
+        imbalance(F.col("buy"), F.col("sell")).alias("final_net_scaled_volume"),
+        (F.col("buy") + F.col("sell") - F.col("known_buy") - F.col("known_sell")).alias("late_volume"),
+        "complete_date",
+    )
+
+
+def trading_profits(clean: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Money made per stock and category, open positions valued at the last close.
+
+    Trades without a price are left out; shares held before the first trade,
+    costs and dividends are ignored.
+    """
+    priced = clean.filter(F.col("price").isNotNull() & F.col("transaction_type").isin(BUY, SELL))
+    money = lambda volume: F.sum(F.col("price") * volume.cast("bigint")).cast("double")
+    sums = priced.groupBy("stock", "category").agg(
+        money(buy_volume()).alias("bought"),
+        money(sell_volume()).alias("sold"),
+        F.sum(buy_volume() - sell_volume()).alias("net_volume"),
+    )
+    closes = quotes.groupBy("stock").agg(F.max_by("close", "date").alias("last_close"))
+    return sums.join(closes, "stock", "left").select(
+        "stock",
+        "category",
+        "bought",
+        "sold",
+        "net_volume",
+        "last_close",
+        (F.col("sold") - F.col("bought") + F.col("net_volume") * F.col("last_close")).alias("profit"),
+    )

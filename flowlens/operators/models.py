@@ -476,7 +476,9 @@ def newton_logit(
 
     Each iteration is one distributed pass: partitions return their
     gradient and information matrix (d and d x d numbers), which are summed
-    with one aggregate.  A step that raises the objective is halved.
+    with one aggregate.  A step that raises the objective is halved.  Labels
+    that the inputs separate have no finite optimum; the search then ends
+    once another step would gain next to nothing.
     Returns (coefficients, covariance = inverse unpenalised information,
     converged).
     """
@@ -517,6 +519,8 @@ def newton_logit(
         if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
             converged = True
             break
+        if float(grad @ step) < tol:
+            break
     return beta, np.linalg.pinv(info, hermitian=True), converged
 
 

@@ -170,8 +170,9 @@ def labelled_samples(
     step: Column,
     settings: SampleSettings,
     series: Sequence[str],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Split and window rows that already carry an integer ``label``.
+    """Split and window rows that already carry a ``label``: a class, or one class per target.
 
     As in ``build_samples``, windows are formed over every row of a side and
     unlabelled rows are dropped afterwards.
@@ -184,4 +185,6 @@ def labelled_samples(
     if settings.lead_lag:
         w = Window.partitionBy(*series, "side").orderBy("date")
         windowed = windowed.withColumn("label", F.lead("label", settings.horizon).over(w))
-    return windowed.filter(F.col("label").isNotNull()).select(*series, "side", "date", "features", "label")
+    return windowed.filter(F.col("label").isNotNull()).select(
+        *series, "side", "date", "features", "label", *keep
+    )

@@ -12,19 +12,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
-from flowlens.functions.expressions import col, decode_probability
+from flowlens.functions.expressions import col, decode_probability, direction_label, one_hot, ratio
 from flowlens.operators import evaluation, intervals, models, sweep
+from flowlens.operators import flows as flow_ops
 from flowlens.operators import panel as panel_ops
 from flowlens.operators.ordering import global_rank
+from flowlens.operators.pairs import PAIR
 from flowlens.operators import samples as sample_ops
-from flowlens.plans import study
+from flowlens.plans import pairs, study
 from flowlens.session import fresh_folder
 from flowlens.sources.results import write_experiment
 from flowlens.sources.sinks import write_parquet
@@ -60,10 +64,15 @@ def prepare(
     written = study.write_samples(
         samples.select(*study.SAMPLE_COLUMNS), features, fresh_folder(spark, "model_samples")
     )
+    return replace(vectorized(written, features, settings), panel=panel)
+
+
+def vectorized(written: DataFrame, features: Sequence[str], settings: sample_ops.SampleSettings) -> Prepared:
+    """Both sides of a written sample table, ready for the model fits."""
     vectors = models.vectorize(written)
     train = models.spread(vectors.filter(F.col("side") == panel_ops.TRAIN)).persist(StorageLevel.MEMORY_AND_DISK)
     test = vectors.filter(F.col("side") == panel_ops.TEST)
-    return Prepared(train, test, features, settings.classes, settings.window, panel, settings)
+    return Prepared(train, test, list(features), settings.classes, settings.window, settings=settings)
 
 
 # ---------------------------------------------------------------------------
@@ -151,20 +160,21 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # Model comparison.
 
 
-def compare_models(p: Prepared, baselines: DataFrame, target: str) -> DataFrame:
-    """Predictions of every model and both baselines, tagged by model and target."""
+def compare_models(p: Prepared, baselines: DataFrame, target: str, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Predictions of every model and the baselines, tagged by model and target."""
+    columns = ["model", *keys, "label", "prediction", "probability"]
     single = [
-        ("discriminant", models.discriminant(p.train, p.test, KEYS, p.classes)),
-        ("logistic", models.logistic(p.train, p.test, p.classes, KEYS)),
-        ("boosted", models.boosted(p.train, p.test, p.classes, KEYS)),
+        ("discriminant", models.discriminant(p.train, p.test, keys, p.classes)),
+        ("logistic", models.logistic(p.train, p.test, p.classes, keys)),
+        ("boosted", models.boosted(p.train, p.test, p.classes, keys)),
     ]
     frames = [frame.withColumn("model", F.lit(name)) for name, frame in single]
-    forest_rows, _ = models.forests(p.train, p.test, KEYS)
+    forest_rows, _ = models.forests(p.train, p.test, keys)
     frames.append(forest_rows)
     frames.append(baselines)
-    union = frames[0].select("model", *PREDICTION_COLUMNS)
+    union = frames[0].select(*columns)
     for frame in frames[1:]:
-        union = union.unionByName(frame.select("model", *PREDICTION_COLUMNS))
+        union = union.unionByName(frame.select(*columns))
     return union.withColumn("target", F.lit(target))
 
 
@@ -181,6 +191,99 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("target", "model", *METRIC_COLUMNS)
 
 
+def simple_baselines(test: DataFrame, known: Column, classes: int, series: Sequence[str]) -> DataFrame:
+    """The series' most frequent label, and the class ``known`` when the sample was taken, for every test sample."""
+    columns = [*series, "date", "label", "prediction", "probability"]
+    majority = evaluation.majority_baseline(test.select(*series, "date", "label"), classes, series)
+    persistence = test.withColumn("prediction", known).withColumn("probability", one_hot(F.col("prediction"), classes))
+    return majority.select(F.lit("majority").alias("model"), *columns).unionByName(
+        persistence.select(F.lit("persistence").alias("model"), *columns)
+    )
+
+
+def pair_model_comparison(spark: SparkSession, data_dir: str, stocks: DataFrame | None = None) -> DataFrame:
+    """Which member of a stock pair does better: metrics of every model, written with the confusion table."""
+    settings = sample_ops.SampleSettings()
+    samples, names = pairs.pair_sample_set(spark, data_dir, settings, stocks)
+    written = study.write_samples(samples, names, fresh_folder(spark, "pair_model_samples"), series=PAIR)
+    p = vectorized(written, names, settings)
+    baselines = simple_baselines(p.test, F.col("previous"), p.classes, PAIR)
+    predictions = materialize(compare_models(p, baselines, "outperformer", [*PAIR, "date"]), "pair_predictions")
+    p.train.unpersist()
+    _, metrics = write_experiment(predictions, fresh_folder(spark, "pair_model_comparison"), classes=p.classes)
+    return metrics.select("target", "model", *METRIC_COLUMNS)
+
+
+def investor_model_comparison(
+    spark: SparkSession, data_dir: str, stocks: DataFrame | None = None, parallelism: int = 4
+) -> DataFrame:
+    """Will a category be a net buyer on the next day: metrics per category and model, written.
+
+    All targets share one written sample table that holds a label per
+    target.  ``parallelism`` targets are fitted at a time.
+    """
+    settings = sample_ops.SampleSettings(lead_lag=True)
+    base = study.load_study(spark, data_dir, window=settings.window, horizon=settings.horizon, stocks=stocks)
+    targets = [flow_ops.wide_name(c, "net_scaled_volume1") for c in base.categories]
+    directions = F.array(*[direction_label(col(t)) for t in targets])
+    earlier = F.lag("date").over(Window.partitionBy("stock").orderBy("date"))
+    rows = base.panel.select(
+        "stock",
+        "date",
+        F.array(*[col(f) for f in base.features]).alias("step"),
+        directions.alias("label"),
+        F.when(earlier.isNotNull(), directions).alias("today"),
+    )
+    samples = sample_ops.labelled_samples(rows, F.col("step"), settings, ["stock"], keep=["today"])
+    written = study.write_samples(samples, base.features, fresh_folder(spark, "investor_model_samples"))
+    p = vectorized(written, base.features, settings)
+
+    def compare(position: int) -> DataFrame:
+        of_target = lambda df: df.withColumn("label", F.col("label")[position])
+        own = replace(p, train=of_target(p.train), test=of_target(p.test))
+        baselines = simple_baselines(own.test, F.col("today")[position], p.classes, ["stock"])
+        return materialize(compare_models(own, baselines, targets[position]), "investor_predictions")
+
+    with ThreadPool(parallelism) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(compare), range(len(targets)))
+    p.train.unpersist()
+    predictions = parts[0]
+    for part in parts[1:]:
+        predictions = predictions.unionByName(part)
+    _, metrics = write_experiment(predictions, fresh_folder(spark, "investor_model_comparison"), classes=p.classes)
+    return metrics.select("target", "model", *METRIC_COLUMNS)
+
+
+def backtest(predictions: DataFrame) -> DataFrame:
+    """Return per model and stock of holding the stock over ``next_return`` where the prediction is 1."""
+    held = F.coalesce(F.col("prediction") == 1, F.lit(False))
+    growth = 1 + F.col("next_return")
+    return predictions.groupBy("model", "stock").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if(held).alias("held"),
+        (F.product(F.when(held, growth).otherwise(F.lit(1.0))) - 1).alias("strategy_return"),
+        (F.product(growth) - 1).alias("hold_return"),
+    )
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-period return of holding a stock only on days a model forecasts a rise from investor flows."""
+    p = prepare(spark, data_dir, sample_ops.SampleSettings(lead_lag=True))
+    series = Window.partitionBy("stock").orderBy("date")
+    # The test side ends each series, so the next row is on the same side.
+    returns = p.panel.select(
+        "stock",
+        "date",
+        direction_label(F.col("y")).alias("today"),
+        (ratio(F.lead("close").over(series), F.col("close")) - 1).alias("next_return"),
+    )
+    known = p.test.join(returns, KEYS)
+    persistence = simple_baselines(known, F.col("today"), p.classes, ["stock"]).filter("model = 'persistence'")
+    predictions = materialize(compare_models(p, persistence, study.PRICE_TARGET), "signal_predictions")
+    p.train.unpersist()
+    return backtest(predictions.join(returns, KEYS))
+
+
 def normalized_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's metric over the best model's value of that metric."""
     metrics = model_comparison(spark, data_dir)

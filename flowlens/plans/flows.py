@@ -146,6 +146,17 @@ def flow_features_by_registration_date(spark: SparkSession, data_dir: str) -> Da
     return compute_flow_features(spark, data_dir, date_column="registration_date")
 
 
+def weekly_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine flow metrics per stock, calendar week and sector."""
+    weekly = flows.flow_features(_clean(spark, data_dir), period=flows.each_week)
+    return weekly.withColumnRenamed("date", "week")
+
+
+def flow_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late registrations changed each day's net buying per sector."""
+    return flows.flow_revisions(clean_trades(read_trades(spark, data_dir), keep=["registration_date"]))
+
+
 def compute_flow_features_wide(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Wide flow features and the category list (lazy)."""
     return flows.flow_features_from(_clean(spark, data_dir))
@@ -379,10 +390,18 @@ FROM grid g LEFT JOIN nsv n ON g.stock = n.stock AND g.date = n.date AND g.categ
 """
 
 
-def _flow_features_sql(date_column: str = "trading_date", category_sql: str = "sector") -> str:
-    clean = _clean_trades_sql(date_column, category_sql)
+def _flow_features_sql(
+    date_column: str = "trading_date", category_sql: str = "sector", period_sql: str = "date"
+) -> str:
+    trades = _clean_trades_sql(date_column, category_sql).replace("clean AS (", "daily AS (")
+    levels = _LEVELS_SQL.replace("FROM clean", "FROM daily").replace("cf AS (", "daily_cf AS (")
     return f"""
-WITH {clean}, {_VOLUMES_SQL}, {_OWNERS_SQL}, {_LEVELS_SQL},
+WITH {trades}, {levels},
+clean AS (SELECT * REPLACE ({period_sql} AS date) FROM daily),
+cf AS (
+  SELECT stock, date, category, sum(nb) AS nb, sum(ns) AS ns, sum(pb) AS pb, sum(ps) AS ps
+  FROM (SELECT * REPLACE ({period_sql} AS date) FROM daily_cf) GROUP BY stock, date, category
+), {_VOLUMES_SQL}, {_OWNERS_SQL},
 own AS (
   SELECT stock, date, category, avg(imbalance) AS nsv2, var_samp(imbalance) AS nsv_var,
          count(*) AS active
@@ -428,6 +447,27 @@ FLOW_FEATURES_SQL = _flow_features_sql()
 FLOW_FEATURES_BY_REGISTRATION_DATE_SQL = _flow_features_sql(date_column="registration_date")
 FLOW_FEATURES_BY_ATTRIBUTES_SQL = _flow_features_sql(category_sql="sector || ' ' || gender")
 
+WEEKLY_FLOW_FEATURES_SQL = f"""
+SELECT date AS week, * EXCLUDE (date) FROM ({_flow_features_sql(period_sql="CAST(date_trunc('week', date) AS DATE)")}) f
+"""
+
+FLOW_REVISIONS_SQL = f"""
+WITH {CLEAN_TRADES_SQL},
+traded AS (
+  SELECT stock, date, category, transaction_type = 10 AS is_buy, volume,
+         CAST(try_strptime(substr(registration_date, 1, 10), '%Y-%m-%d') AS DATE) AS registered,
+         coalesce(registered <= date, false) AS known
+  FROM clean WHERE transaction_type IN (10, 20)
+)
+SELECT stock, date, category,
+       sum(CASE WHEN is_buy THEN volume ELSE -volume END) FILTER (known)
+         / nullif(sum(volume) FILTER (known), 0) AS known_net_scaled_volume,
+       sum(CASE WHEN is_buy THEN volume ELSE -volume END) / nullif(sum(volume), 0) AS final_net_scaled_volume,
+       coalesce(sum(volume) FILTER (NOT known), 0) AS late_volume,
+       max(registered) AS complete_date
+FROM traded GROUP BY stock, date, category
+"""
+
 EXPORT_FEATURES_SQL = f"""
 SELECT stock, date, category, net_scaled_volume1 FROM ({FLOW_FEATURES_SQL}) f
 """

@@ -21,11 +21,12 @@ from flowlens.functions.expressions import col, direction_label, one_hot, simple
 from flowlens.functions.expressions import flatten_window as flat_vector
 from flowlens.operators import evaluation, flows, panel as panel_ops, prices, samples as sample_ops
 from flowlens.operators.ordering import global_rank
+from flowlens.plans.flows import CLEAN_TRADES_SQL
 from flowlens.plans.ingest import CLEAN_INDEX_SQL, CLEAN_QUOTES_SQL
 from flowlens.session import fresh_folder
 from flowlens.sources.ingest import clean_index, clean_quotes, clean_trades
 from flowlens.sources.sinks import write_parquet
-from flowlens.sources.tables import read_index, read_quotes, read_trades
+from flowlens.sources.tables import read_index, read_quotes, read_stock_list, read_trades
 
 # Investor-flow target used when the label is an investor group's direction.
 HOUSEHOLD_FLOW_TARGET = "Households_net_scaled_volume1"
@@ -46,8 +47,15 @@ class Study:
     prices: DataFrame
 
 
-def load_prices(spark: SparkSession, data_dir: str, k: int = 1, n: int = 1) -> DataFrame:
-    quotes = clean_quotes(read_quotes(spark, data_dir))
+def only_stocks(rows: DataFrame, stocks: DataFrame | None) -> DataFrame:
+    """The rows of the stocks named in column ``stock``; all rows without a list."""
+    return rows if stocks is None else rows.join(stocks.select("stock"), "stock", "left_semi")
+
+
+def load_prices(
+    spark: SparkSession, data_dir: str, k: int = 1, n: int = 1, stocks: DataFrame | None = None
+) -> DataFrame:
+    quotes = clean_quotes(only_stocks(read_quotes(spark, data_dir), stocks))
     index = clean_index(read_index(spark, data_dir))
     return prices.price_features(quotes, index, k=k, n=n)
 
@@ -61,19 +69,21 @@ def load_study(
     end: dt.date = panel_ops.STUDY_END,
     feature_patterns: Sequence[str] = panel_ops.SECTORS,
     with_flows: bool = True,
+    stocks: DataFrame | None = None,
 ) -> Study:
     """Build the study panel: price features on the full history, restricted
     to the period, with the wide flow features of the same day.
 
     Jobs that need labels only pass ``with_flows=False`` and read no trades;
-    the panel's one feature is then the day's volume.
+    the panel's one feature is then the day's volume.  ``stocks`` restricts
+    trades and quotes before anything is computed from them.
     """
     if not with_flows:
-        price_rows = load_prices(spark, data_dir, k=horizon, n=window)
+        price_rows = load_prices(spark, data_dir, k=horizon, n=window, stocks=stocks)
         return Study(panel_ops.feature_panel(price_rows, None, start, end), ["volume"], [], price_rows)
-    clean = clean_trades(read_trades(spark, data_dir))
+    clean = clean_trades(only_stocks(read_trades(spark, data_dir), stocks))
     wide, categories = flows.flow_features_from(clean)
-    price_rows = load_prices(spark, data_dir, k=horizon, n=window)
+    price_rows = load_prices(spark, data_dir, k=horizon, n=window, stocks=stocks)
     panel = panel_ops.feature_panel(price_rows, wide, start, end)
     features, _ = panel_ops.select_variables(panel.columns, feature_patterns)
     return Study(panel, features, categories, price_rows)
@@ -92,9 +102,12 @@ def stock_sample_set(
     data_dir: str,
     settings: sample_ops.SampleSettings = sample_ops.SampleSettings(),
     with_flows: bool = True,
+    stocks: DataFrame | None = None,
 ) -> tuple[DataFrame, list[str], DataFrame]:
     """(samples, feature names, panel rows with y) for price-direction labels."""
-    study = load_study(spark, data_dir, window=settings.window, horizon=settings.horizon, with_flows=with_flows)
+    study = load_study(
+        spark, data_dir, window=settings.window, horizon=settings.horizon, with_flows=with_flows, stocks=stocks
+    )
     with_y = price_target(study, settings.horizon)
     samples = sample_ops.build_samples(with_y, study.features, settings)
     return samples, study.features, with_y
@@ -217,6 +230,11 @@ def flow_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trading_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each category gained or lost by trading each stock."""
+    return flows.trading_profits(clean_trades(read_trades(spark, data_dir)), _quotes(spark, data_dir))
+
+
 def select_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature and target columns of the panel chosen by name patterns."""
     study = load_study(spark, data_dir)
@@ -273,6 +291,20 @@ def stock_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*SAMPLE_COLUMNS)
 
 
+def select_universe(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Labelled samples of a study of the named stocks alone, written with the feature order.
+
+    Without names, the stocks listed by the start of the study period.
+    """
+    if names is None:
+        stocks = read_stock_list(spark, data_dir).filter(F.col("listing_date") <= F.lit(panel_ops.STUDY_START))
+    else:
+        stocks = spark.createDataFrame([(name,) for name in names], "stock string")
+    samples, features, _ = stock_sample_set(spark, data_dir, stocks=stocks)
+    out = write_samples(samples.select(*SAMPLE_COLUMNS), features, fresh_folder(spark, "universe_samples"))
+    return out.select(*SAMPLE_COLUMNS)
+
+
 def investor_direction_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples labelled by the direction of the households' net buying."""
     samples, _ = investor_sample_set(spark, data_dir)
@@ -477,6 +509,20 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference statements (DuckDB SQL over the raw tables).
 
+TRADING_PROFITS_SQL = f"""
+WITH {CLEAN_TRADES_SQL}, {CLEAN_QUOTES_SQL},
+sums AS (
+  SELECT stock, category,
+         CAST(sum(CASE WHEN transaction_type = 10 THEN price * volume ELSE 0 END) AS DOUBLE) AS bought,
+         CAST(sum(CASE WHEN transaction_type = 20 THEN price * volume ELSE 0 END) AS DOUBLE) AS sold,
+         CAST(sum(CASE WHEN transaction_type = 10 THEN volume ELSE -volume END) AS BIGINT) AS net_volume
+  FROM clean WHERE price IS NOT NULL AND transaction_type IN (10, 20) GROUP BY stock, category
+),
+closes AS (SELECT stock, max_by(close, date) AS last_close FROM clean_quotes GROUP BY stock)
+SELECT s.*, last_close, sold - bought + net_volume * last_close AS profit
+FROM sums s LEFT JOIN closes USING (stock)
+"""
+
 _INDEX_RETURNS_SQL = """
 index_returns AS (
   SELECT date, close,

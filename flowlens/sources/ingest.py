@@ -74,11 +74,12 @@ def clean_trades(
     trades: DataFrame,
     fields: Sequence[str] = DEFAULT_FIELDS,
     date_column: str = "trading_date",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Clean trade rows: typed date, category, sector kept for cross flows.
 
     Repeated rows stay repeated (they are summed later); NULL owner, NULL
-    price and transfer codes pass through.
+    price and transfer codes pass through.  ``keep`` names further raw columns.
     """
     tagged = tag_trades(trades, fields, date_column)
     return tagged.filter(F.col("reject_reason").isNull()).select(
@@ -92,6 +93,7 @@ def clean_trades(
         "transaction_type",
         "price",
         "volume",
+        *keep,
     )
 
 
