@@ -11,8 +11,9 @@ them many times.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -75,6 +76,16 @@ def vectorized(written: DataFrame, features: Sequence[str], settings: sample_ops
     return Prepared(train, test, list(features), settings.classes, settings.window, settings=settings)
 
 
+def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], object]], parallelism: int) -> list:
+    """Results of the jobs in order, ``parallelism`` of them running at a time.
+
+    An iterative fit is a chain of short passes that leave most cores idle,
+    so independent fits share the cluster.
+    """
+    with ThreadPool(parallelism) as pool:
+        return pool.map(inheritable_thread_target(spark)(lambda job: job()), jobs, chunksize=1)
+
+
 # ---------------------------------------------------------------------------
 # Classifiers, one job each.
 
@@ -163,15 +174,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(p: Prepared, baselines: DataFrame, target: str, keys: Sequence[str] = KEYS) -> DataFrame:
     """Predictions of every model and the baselines, tagged by model and target."""
     columns = ["model", *keys, "label", "prediction", "probability"]
-    single = [
-        ("discriminant", models.discriminant(p.train, p.test, keys, p.classes)),
-        ("logistic", models.logistic(p.train, p.test, p.classes, keys)),
-        ("boosted", models.boosted(p.train, p.test, p.classes, keys)),
-    ]
-    frames = [frame.withColumn("model", F.lit(name)) for name, frame in single]
-    forest_rows, _ = models.forests(p.train, p.test, keys)
-    frames.append(forest_rows)
-    frames.append(baselines)
+    fits = {
+        "boosted": lambda: models.boosted(p.train, p.test, p.classes, keys),
+        "forests": lambda: models.forests(p.train, p.test, keys)[0],
+        "discriminant": lambda: models.discriminant(p.train, p.test, keys, p.classes),
+        "logistic": lambda: models.logistic(p.train, p.test, p.classes, keys),
+    }
+    scored = dict(zip(fits, concurrently(p.train.sparkSession, list(fits.values()), len(fits))))
+    frames = [scored.pop("forests"), baselines]
+    frames += [frame.withColumn("model", F.lit(name)) for name, frame in scored.items()]
     union = frames[0].select(*columns)
     for frame in frames[1:]:
         union = union.unionByName(frame.select(*columns))
@@ -244,8 +255,7 @@ def investor_model_comparison(
         baselines = simple_baselines(own.test, F.col("today")[position], p.classes, ["stock"])
         return materialize(compare_models(own, baselines, targets[position]), "investor_predictions")
 
-    with ThreadPool(parallelism) as pool:
-        parts = pool.map(inheritable_thread_target(spark)(compare), range(len(targets)))
+    parts = concurrently(spark, [partial(compare, i) for i in range(len(targets))], parallelism)
     p.train.unpersist()
     predictions = parts[0]
     for part in parts[1:]:
@@ -327,7 +337,8 @@ def fit_logit(rows: DataFrame, names: Sequence[str], intercept: bool = False) ->
     kept = models.independent_columns(gram)
     if not kept:
         return [(n, None, None, None, None) for n in full]
-    chosen = F.array(*[vector[i] for i in kept])
+    # Naming the vector once keeps the optimizer from repeating its expression per column.
+    chosen = F.filter(vector, lambda _, i: i.isin(kept))
     beta, cov, _ = models.newton_logit(rows, chosen, len(kept))
     errors = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     by_index = {}
@@ -400,40 +411,63 @@ def flow_targets(features: Sequence[str]) -> list[str]:
     return [f for f in features if f.endswith("_net_scaled_volume1")]
 
 
-def autoregressive_rows(
-    spark: SparkSession, data_dir: str, window: int = 1, h: int = 1
-) -> tuple[list[str], Iterator[tuple[str, DataFrame]]]:
-    """Feature names, and per investor-flow target its written last-step rows of both sides.
+@dataclass
+class FlowSamples:
+    """Last-step rows of every investor-flow target in one written table.
 
-    The target's own feature is replaced by its value ``window`` rows
-    earlier.  Series are thinned before rows without that value are dropped,
-    so every target keeps the same rows.  The panel is written once for all.
+    ``label`` and ``earlier`` hold, per target, its class and its value
+    ``window`` rows before.
     """
+
+    rows: DataFrame
+    features: list[str]
+    targets: list[str]
+
+    def of(self, target: str) -> DataFrame:
+        """Rows labelled by ``target``, whose own feature is its earlier value."""
+        own, position = self.features.index(target), self.targets.index(target)
+        xs = F.transform("xs", lambda x, i: F.when(i == own, F.col("earlier")[position]).otherwise(x))
+        return self.rows.select("stock", "side", "date", F.col("label")[position].alias("label"), xs.alias("xs"))
+
+
+def flow_samples(spark: SparkSession, data_dir: str, window: int = 1, h: int = 1) -> FlowSamples:
+    """Series are thinned before rows without an earlier value are dropped,
+    so every target keeps the same rows."""
     base = study.load_study(spark, data_dir, window=window, horizon=h)
-    panel = materialize(base.panel.select("stock", "date", *[col(f) for f in base.features]), "flow_panel")
-    series = Window.partitionBy("stock").orderBy("date")
+    targets = flow_targets(base.features)
+    rows = base.panel.select(
+        "stock",
+        "date",
+        F.array(*[col(f) for f in base.features]).alias("step"),
+        F.array(*[direction_label(col(t)) for t in targets]).alias("label"),
+        F.lag(F.array(*[col(t) for t in targets]), window)
+        .over(Window.partitionBy("stock").orderBy("date"))
+        .alias("earlier"),
+    )
     settings = sample_ops.SampleSettings(window=window, horizon=h)
+    samples = sample_ops.labelled_samples(rows, F.col("step"), settings, ["stock"], keep=["earlier"])
+    known = sample_ops.stride_sample(samples, h).filter(F.col("earlier").isNotNull())
+    last = known.select("stock", "side", "date", "label", "earlier", F.element_at("features", -1).alias("xs"))
+    return FlowSamples(materialize(last, "flow_samples"), base.features, targets)
+
+
+def autoregressive_fits(samples: FlowSamples, intercept: bool, parallelism: int = 8) -> dict[str, list[tuple]]:
+    """Coefficient rows of each target's last-step logit, fitted on the train side."""
 
-    def rows() -> Iterator[tuple[str, DataFrame]]:
-        for target in flow_targets(base.features):
-            lagged = panel.withColumn("y", col(target)).withColumn(target, F.lag(col(target), window).over(series))
-            strided = sample_ops.stride_sample(sample_ops.build_samples(lagged, base.features, settings), h)
-            known = ~F.exists("xs", lambda x: x.isNull())
-            yield target, materialize(_last_step(strided).filter(known), "logit_rows")
+    def fit(target: str) -> list[tuple]:
+        train = samples.of(target).filter(F.col("side") == panel_ops.TRAIN)
+        return fit_logit(train, samples.features, intercept)
 
-    return base.features, rows()
+    fits = [partial(fit, target) for target in samples.targets]
+    return dict(zip(samples.targets, concurrently(samples.rows.sparkSession, fits, parallelism)))
 
 
-def autoregressive_table(spark: SparkSession, data_dir: str, intercept: bool, window: int = 1, h: int = 1) -> DataFrame:
-    """Coefficients of the last-step logit per investor-flow target, fitted on the train side."""
-    features, targets = autoregressive_rows(spark, data_dir, window, h)
-    results = [
-        (target, *row)
-        for target, rows in targets
-        for row in fit_logit(rows.filter(F.col("side") == panel_ops.TRAIN), features, intercept)
-    ]
+def autoregressive_table(spark: SparkSession, data_dir: str, intercept: bool) -> DataFrame:
+    """Coefficients of the autoregressive logit per investor-flow target, written."""
+    fits = autoregressive_fits(flow_samples(spark, data_dir), intercept)
     frame = spark.createDataFrame(
-        results, "target string, feature string, coefficient double, std_error double, z double, p_value double"
+        [(target, *row) for target, table in fits.items() for row in table],
+        "target string, feature string, coefficient double, std_error double, z double, p_value double",
     )
     path = fresh_folder(spark, "autoregressive_logit")
     write_parquet(frame.coalesce(1), path)
@@ -442,15 +476,18 @@ def autoregressive_table(spark: SparkSession, data_dir: str, intercept: bool, wi
 
 def autoregressive_logit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the no-intercept autoregressive logit per investor-flow target, written."""
-    features, targets = autoregressive_rows(spark, data_dir)
+    samples = flow_samples(spark, data_dir)
     scored = None
-    for target, rows in targets:
-        table = fit_logit(rows.filter(F.col("side") == panel_ops.TRAIN), features)
-        test = _scored_logit(rows.filter(F.col("side") == panel_ops.TEST), table, intercept=False)
-        test = test.withColumn("target", F.lit(target)).withColumn("model", F.lit("logit"))
-        scored = test if scored is None else scored.unionByName(test)
+    for target, table in autoregressive_fits(samples, intercept=False).items():
+        test = samples.of(target).filter(F.col("side") == panel_ops.TEST)
+        own = _scored_logit(test, table, intercept=False).select(
+            F.lit(target).alias("target"), F.lit("logit").alias("model"), "*"
+        )
+        scored = own if scored is None else scored.unionByName(own)
+    # Written once: the metrics pass over the predictions several times.
+    predictions = materialize(scored, "logit_predictions")
     path = fresh_folder(spark, "autoregressive_logit_scores")
-    write_parquet(evaluation.metric_table(scored, 2, ["target", "model"]).coalesce(1), path)
+    write_parquet(evaluation.metric_table(predictions, 2, ["target", "model"]).coalesce(1), path)
     return spark.read.parquet(path).select("target", *METRIC_COLUMNS)
 
 
