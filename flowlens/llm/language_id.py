@@ -175,9 +175,12 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """The documents whose language the network can name.
 
     Rejects texts without letters and those where no language reaches
-    ``least_score``.  Rows keep their columns; ``doc_id`` identifies a row.
+    ``least_score``.  Without labels to learn languages from, every text with
+    a letter stays.  Rows keep their columns; ``doc_id`` identifies a row.
     """
     network = fit_languages(docs.where(~is_held_out()))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     named = identify_languages(docs, network).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
     named = named.select(F.col("doc_id").alias("named_id"))
     return docs.join(named, F.col("doc_id").eqNullSafe(F.col("named_id")), "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.chat_format import format_chats
 from flowlens.llm.fingerprints import digits, fingerprint_texts, within_radius
-from flowlens.llm.language_id import document_languages, fit_languages, identify_languages
+from flowlens.llm.language_id import document_languages, fit_languages, identify_languages, keep_identified
 from flowlens.llm.sharding import shard_documents, write_shards
 from flowlens.llm.token_counts import count_tokens
 from flowlens.llm.vector_search import nearest_vectors
@@ -75,6 +75,12 @@ def test_texts_without_letters_or_labels(spark):
     assert got == {1: ("und", 1.0), 2: ("und", 1.0), 3: ("und", 1.0), 4: ("und", 0.0), None: ("und", 0.0)}
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    rows = [(1, None, None), (2, "", None), (3, "123 !?", None), (4, "word", None), (None, "Wort", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.text for r in keep_identified(docs).collect()} == {"word", "Wort"}
+
+
 def test_shards_are_even_whole_and_gapless(spark, tmp_path):
     rng = random.Random(3)
     rows = [(i, "é" * rng.randint(0, 900) + str(i), "x") for i in range(6000)]
