@@ -113,18 +113,41 @@ def mix_sources(
     )
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document once, as ``document`` and a ``key`` of its own.
+
+    Rows that repeat a ``doc_id`` are one document.  Every row without one is a
+    document, told from the others by a hash of its text and a repeat number;
+    rows that share both text and source can take each other's number.
+    """
+    whole = F.struct("*").alias("document")
+    text_hash = F.sha2("document.text", 256)
+    repeat = F.row_number().over(Window.partitionBy(text_hash).orderBy("document.source"))
+    named = docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).select(whole)
+    nameless = docs.where(F.col("doc_id").isNull()).select(whole)
+
+    def key(text_hash: Column, repeat: Column) -> Column:
+        # Nulls leave a hash as it is, so a key with a doc_id hashes like the doc_id.
+        return F.struct("document.doc_id", text_hash.alias("text_hash"), repeat.alias("repeat")).alias("key")
+
+    return named.select("document", key(F.lit(None).cast("string"), F.lit(None).cast("int"))).union(
+        nameless.select("document", key(text_hash, repeat))
+    )
+
+
 def repeat_to_mix(docs: DataFrame) -> DataFrame:
     """The documents as the mix holds them: one row per epoch, the last one cut after its last taken word.
 
     Rows keep their columns; ``n_chars``, if there, follows the text.
     Documents that the mix leaves out are dropped.  ``doc_id`` names a
-    document; rows that repeat one count as one document.
+    document; rows that repeat one count as one document, rows without one as
+    a document each.
     """
-    once = docs.dropDuplicates(["doc_id"])
-    taken = mix_sources(once).where("taken > 0")
+    once = _keyed(docs)
+    taken = mix_sources(once.select(F.col("key").alias("doc_id"), "document.text", "document.source")).where("taken > 0")
     epochs = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
     # As one column, the document's own columns can have any names.
-    rows = once.select(F.struct("*").alias("document")).join(taken, F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
+    rows = once.join(taken, F.col("key") == F.col("doc_id"))
     rows = rows.select("document", "size", "taken", epochs.alias("epoch"))
     words = F.col("taken") - (F.col("epoch") - 1) * F.col("size")
     cut_after_words = F.split("document.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")

@@ -73,3 +73,13 @@ def test_empty_and_wordless_tables(spark):
     rows = mix_sources(spark.createDataFrame([(1, None, None, None, None), (2, " ", "a", None, None)], SCHEMA)).collect()
     assert [(r.taken, r.target) for r in rows] == [(0, 0.0), (0, 0.0)]
     assert repeat_to_mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_without_an_id_stay_apart(spark):
+    rows = [(None, f"text {i // 2} of some words", "ab"[i % 2], None, 0) for i in range(40)] + [(None, "twice", "a", None, 0)] * 2
+    rows += [(7, "one document", "a", None, 0)] * 3
+    mixed = repeat_to_mix(spark.createDataFrame(rows, SCHEMA)).collect()
+    taken = sum(len(r.text.split()) for r in mixed)
+    words = sum(len(r[1].split()) for r in rows[:42]) + 2
+    assert taken == round(1.5 * words)
+    assert len({(r.text, r.source) for r in mixed if r.doc_id is None}) > 20
