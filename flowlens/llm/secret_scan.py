@@ -140,7 +140,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     has none.  Tokens that overlap a known form are not reported again.  Other
     columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
+    return _with_spans(docs, "doc_id", "text")
+
+
+def _with_spans(docs: DataFrame, kept: str, text_column: str) -> DataFrame:
+    """The column ``kept`` of every row, and the ``spans`` found in its text."""
+    text = F.coalesce(text_column, F.lit(""))
     base = []
     for kind, (name, pattern) in enumerate(BASE_PATTERNS.items()):
         spans = _spans(text, kind, pattern)
@@ -148,7 +153,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             long_enough = rf"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{{{SECRET_LENGTH},}}$"
             spans = F.filter(spans, lambda span: span["match"].rlike(long_enough))
         base.append(spans)
-    scanned = docs.select("doc_id", F.concat(*base).alias("base"), _spans(text, len(base), TOKEN).alias("tokens"))
+    scanned = docs.select(kept, F.concat(*base).alias("base"), _spans(text, len(base), TOKEN).alias("tokens"))
     fresh = F.filter(
         "tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     )
@@ -162,7 +167,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         ),
     )
     scanned = written(
-        scanned.withColumn("tokens", fresh).select("doc_id", F.transform("base", plain).alias("base"), tested.alias("tokens")),
+        scanned.withColumn("tokens", fresh).select(kept, F.transform("base", plain).alias("base"), tested.alias("tokens")),
         "secret-spans",
     )
     tests = scanned.where(F.size("tokens") > 0).select(F.inline("tokens")).where(F.col("p").isNotNull())
@@ -175,19 +180,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.coalesce(token["p"] > level, F.lit(False))
 
     random = F.transform(F.filter("tokens", looks_random), lambda token: token["span"])
-    return scanned.select("doc_id", F.array_sort(F.concat("base", random)).alias("spans"))
+    return scanned.select(kept, F.array_sort(F.concat("base", random)).alias("spans"))
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """The documents with every found span replaced by ``mark``; overlapping spans become one.
 
-    All rows and columns stay; ``n_chars``, if there, follows the text.
-    ``doc_id`` identifies a document; rows that repeat one are treated alike.
+    All rows and columns stay; ``n_chars``, if there, follows the text.  Each
+    row is cut by the spans of its own text, whatever its ``doc_id``.
     """
-    found = find_secrets(docs.where(F.col("doc_id").isNotNull())).where(F.size("spans") > 0)
-    found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.first("spans").alias("found_spans"))
     # As one column, the document's own columns can have any names.
-    rows = docs.select(F.struct("*").alias("document")).join(found, F.col("document.doc_id") == F.col("found_id"), "left")
+    rows = _with_spans(docs.select(F.struct("*").alias("document")), "document", "document.text")
+    found = F.size("spans") > 0
     text = F.col("document.text")
 
     def cut(done: Column, span: Column) -> Column:
@@ -200,11 +204,11 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.coalesce(F.aggregate("found_spans", start, cut, rest), text)
+    clean = F.when(found, F.aggregate("spans", start, cut, rest)).otherwise(text)
     changed = F.col("document").withField("text", clean)
     if "n_chars" in docs.columns:
         length = F.length(clean).cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", F.when(F.col("found_id").isNotNull(), length).otherwise(F.col("document.n_chars")))
+        changed = changed.withField("n_chars", F.when(found, length).otherwise(F.col("document.n_chars")))
     return rows.select(changed.alias("document")).select("document.*")
 
 

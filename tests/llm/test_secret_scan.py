@@ -62,6 +62,15 @@ def test_redaction_leaves_no_secret_and_all_else(spark):
             assert row.n_chars == len(row.text)
 
 
+def test_redaction_goes_by_the_row_and_not_its_id(spark):
+    texts = ["my password=hunter2222 ends", "a longer opening, then token=abcdef123 and more", "nothing to hide in this text"]
+    rows = [(i, t, None, len(t)) for i in (None, 5) for t in texts]
+    clean = redact(spark.createDataFrame(rows, SCHEMA)).collect()
+    want = ["my [SECRET] ends", "a longer opening, then [SECRET] and more", texts[2]]
+    key = lambda row: (row[0] is None, row[1])
+    assert sorted([(r.doc_id, r.text, r.n_chars) for r in clean], key=key) == sorted([(i, t, len(t)) for i in (None, 5) for t in want], key=key)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert find_secrets(empty).count() == 0 and redact(empty).count() == 0
