@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.plans.flows import CLEAN_TRADES_SQL
 from flowlens.session import fresh_folder
+from flowlens.sources.files import read_index_file, read_ledger_files, read_quote_files
 from flowlens.sources.ingest import (
     CLEAN_TRADE_COLUMNS,
     clean_index,
@@ -134,6 +135,23 @@ def index_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/market_index").select("date", "close")
 
 
+def ledger_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trade rows of all ledger files in ``folder``, written with their quarantine."""
+    result = ingest_trades(spark, read_ledger_files(spark, folder), fresh_folder(spark, "ledger_files_ingest"))
+    return result.clean.select(*CLEAN_TRADE_COLUMNS)
+
+
+def market_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean quotes of all quote files in ``folder`` with the index's close of the day, both written."""
+    out_dir = fresh_folder(spark, "market_files_ingest")
+    index = read_index_file(spark, folder)
+    write_parquet(clean_index(index), f"{out_dir}/market_index")
+    write_parquet(index_rejects(index), f"{out_dir}/market_index_quarantine")
+    closes = spark.read.parquet(f"{out_dir}/market_index").withColumnRenamed("close", "index_close")
+    quotes = ingest_quotes(spark, read_quote_files(spark, folder), out_dir).clean
+    return quotes.join(closes, "date", "left").select(*QUOTE_COLUMNS, "index_close")
+
+
 def lazy_clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean quotes without writing anything (for jobs that only need them)."""
     return clean_quotes(read_quotes(spark, data_dir))
@@ -182,3 +200,9 @@ INDEX_INGEST_SQL = f"""
 WITH {CLEAN_INDEX_SQL}
 SELECT date, close FROM clean_index
 """
+
+MARKET_FILES_INGEST_SQL = f"""
+WITH {CLEAN_QUOTES_SQL},
+{CLEAN_INDEX_SQL}
+SELECT q.*, i.close AS index_close FROM clean_quotes q LEFT JOIN clean_index i USING (date)
+"""
