@@ -107,8 +107,13 @@ def price_levels(clean: DataFrame, household_sector: str = HOUSEHOLDS) -> DataFr
     Rows without a price are left out.  The level totals are window sums
     over the already aggregated cube, which holds one row per category.
     """
+    return with_level_totals(level_cube(clean, household_sector))
+
+
+def level_cube(clean: DataFrame, household_sector: str = HOUSEHOLDS) -> DataFrame:
+    """Volumes of each category per stock, day and price; cubes of separate rows add up."""
     is_household = F.col("sector") == household_sector
-    cube = (
+    return (
         clean.filter(F.col("price").isNotNull())
         .groupBy("stock", "date", "price", "category")
         .agg(
@@ -118,6 +123,10 @@ def price_levels(clean: DataFrame, household_sector: str = HOUSEHOLDS) -> DataFr
             F.sum(F.when(is_household, sell_volume()).otherwise(F.lit(0))).alias("own_hh_sell"),
         )
     )
+
+
+def with_level_totals(cube: DataFrame) -> DataFrame:
+    """Add the volumes of all categories at each price level to a level cube."""
     level = Window.partitionBy("stock", "date", "price")
     return (
         cube.withColumn("level_buy", F.sum("b").over(level))
@@ -301,10 +310,26 @@ def period_metrics(clean: DataFrame, household_sector: str = HOUSEHOLDS, period:
     day and price however long the period is.  Undefined values are NULL
     here; ``flow_features`` turns them into 0.
     """
-    cube = clean.withColumn("date", period(F.col("date"))).groupBy(*KEYS, "owner_id").agg(
+    cube = owner_cube(clean.withColumn("date", period(F.col("date"))))
+    members = (
+        cube.filter(F.col("owner_id").isNotNull())
+        .groupBy("stock", "category")
+        .agg(F.count_distinct("owner_id").alias("members"))
+    )
+    levels = price_levels(clean, household_sector).withColumn("date", period(F.col("date")))
+    return with_activity(metrics_from_cubes(cube, levels), members)
+
+
+def owner_cube(clean: DataFrame) -> DataFrame:
+    """Volumes of each owner per stock, day and category; cubes of separate rows add up."""
+    return clean.groupBy(*KEYS, "owner_id").agg(
         F.sum(buy_volume()).alias("buy"),
         F.sum(sell_volume()).alias("sell"),
     )
+
+
+def metrics_from_cubes(cube: DataFrame, levels: DataFrame) -> DataFrame:
+    """All metrics but the activity, and ``active``, the number of owners who traded."""
     owner_ratio = F.when(
         F.col("owner_id").isNotNull(), imbalance(F.col("buy"), F.col("sell"))
     )
@@ -315,11 +340,6 @@ def period_metrics(clean: DataFrame, household_sector: str = HOUSEHOLDS, period:
         F.var_samp("r").alias("nsv_var"),
         F.count("owner_id").alias("active"),
     )
-    members = (
-        cube.filter(F.col("owner_id").isNotNull())
-        .groupBy("stock", "category")
-        .agg(F.count_distinct("owner_id").alias("members"))
-    )
     stock_day = Window.partitionBy("stock", "date")
     day = day.select(
         *KEYS,
@@ -331,20 +351,13 @@ def period_metrics(clean: DataFrame, household_sector: str = HOUSEHOLDS, period:
         ratio(F.col("S"), F.sum("S").over(stock_day)).alias("sell_volume_share"),
         "active",
     )
-    shares = cross_flows(price_levels(clean, household_sector).withColumn("date", period(F.col("date"))))
-    joined = day.join(shares, KEYS, "left").join(members, ["stock", "category"], "left")
-    return joined.select(
-        *KEYS,
-        "net_scaled_volume1",
-        "net_scaled_volume2",
-        "nsv_std",
-        "nsv_var",
-        "buy_household_share",
-        "sell_household_share",
-        "buy_volume_share",
-        "sell_volume_share",
-        ratio(F.col("active"), F.col("members")).alias("activity"),
-    )
+    return day.join(cross_flows(levels), KEYS, "left")
+
+
+def with_activity(metrics: DataFrame, members: DataFrame) -> DataFrame:
+    """The nine metrics, given each category's number of ``members`` per stock."""
+    joined = metrics.join(members, ["stock", "category"], "left")
+    return joined.withColumn("activity", ratio(F.col("active"), F.col("members"))).select(*KEYS, *METRICS)
 
 
 def wide_name(category_name: str, metric: str) -> str:
@@ -395,8 +408,13 @@ def flow_features(
     differ only in case stay apart.
     """
     cats = list(categories) if categories is not None else category_list(clean)
+    return fill_categories(period_metrics(clean, household_sector, period), cats)
+
+
+def fill_categories(metrics: DataFrame, cats: Sequence[str]) -> DataFrame:
+    """A row for every category on each stock and date of ``metrics``; what is missing is 0."""
     entry = F.struct("category", F.struct(*[col(m) for m in METRICS]))
-    days = period_metrics(clean, household_sector, period).groupBy("stock", "date").agg(
+    days = metrics.groupBy("stock", "date").agg(
         F.map_from_entries(F.collect_list(entry)).alias("found")
     )
     cells = days.select("stock", "date", "found", F.explode(F.array(*[F.lit(c) for c in cats]).cast("array<string>")).alias("category"))
