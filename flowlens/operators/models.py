@@ -16,7 +16,8 @@ driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from flowlens.functions.expressions import argmax, flatten_window
 from flowlens.operators.evaluation import class_weights
@@ -57,17 +59,30 @@ def vectorize(samples: DataFrame, order: str = "time_major") -> DataFrame:
     return samples.withColumn("x", array_to_vector(flatten_window(F.col("features"), order)))
 
 
+#: Training rows are dealt into so many partitions, and into more where these would hold over ROWS_PER_TASK.
+FIT_PARTITIONS = 32
+ROWS_PER_TASK = 100_000
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """At least one partition per core for rows that iterative fits rescan.
+    """Training rows dealt by a hash of their window, in the same partitions and order on every machine.
+
+    Forests draw their samples partition by partition, so the partitions
+    must follow from the data alone for a fit to be repeatable.
+    """
+    partitions = max(FIT_PARTITIONS, -(-rows.count() // ROWS_PER_TASK))
+    order = F.xxhash64("features", "label")
+    return rows.repartition(partitions, order).sortWithinPartitions(order)
 
-    A small sample table is written as one or two files; without this every
-    pass of a forest, boosting round or Newton step would run as one task.
-    Larger tables keep the partitioning they were read with.
+
+def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], object]], parallelism: int) -> list:
+    """Results of the jobs in order, ``parallelism`` of them running at a time.
+
+    An iterative fit is a chain of short passes that leave most cores idle,
+    so independent fits share the cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    with ThreadPool(parallelism) as pool:
+        return pool.map(inheritable_thread_target(spark)(lambda job: job()), jobs, chunksize=1)
 
 
 def balanced_weights(train: DataFrame) -> DataFrame:
@@ -348,17 +363,19 @@ def discriminant_parameters(train: DataFrame, dim: int) -> tuple[list[int], np.n
     )
     classes = [int(r["label"]) for r in totals]
     counts = np.array([float(r["n"]) for r in totals])
-    means = np.array([np.asarray(r["s"].toArray()) / r["n"] for r in totals])
-    scatter = np.zeros((dim, dim))
-    for r, m in zip(totals, means):
-        xx = np.asarray(r["xx"].toArray()).reshape(dim, dim)
-        scatter += xx - r["n"] * np.outer(m, m)
+    sums = np.array([r["s"].toArray() for r in totals])
+    products = np.array([r["xx"].toArray() for r in totals]).reshape(-1, dim, dim)
+    return classes, *discriminant_from_moments(counts, sums, products)
+
+
+def discriminant_from_moments(counts: np.ndarray, sums: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients K x d and constants K from each class's count, sums and sums of cross products."""
+    means = sums / counts[:, None]
+    scatter = (products - counts[:, None, None] * means[:, :, None] * means[:, None, :]).sum(axis=0)
     n = counts.sum()
-    cov = scatter / max(n - len(classes), 1.0)
-    inv = np.linalg.pinv(cov, hermitian=True)
+    inv = np.linalg.pinv(scatter / max(n - len(counts), 1.0), hermitian=True)
     coef = means @ inv
-    const = -0.5 * np.einsum("kd,kd->k", coef, means) + np.log(counts / n)
-    return classes, coef, const
+    return coef, -0.5 * np.einsum("kd,kd->k", coef, means) + np.log(counts / n)
 
 
 def _dot(values: Column, weights: Sequence[float]) -> Column:

@@ -11,16 +11,14 @@ them many times.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from flowlens.functions.expressions import col, decode_probability, direction_label, one_hot, ratio
 from flowlens.operators import evaluation, intervals, models, sweep
@@ -76,16 +74,6 @@ def vectorized(written: DataFrame, features: Sequence[str], settings: sample_ops
     return Prepared(train, test, list(features), settings.classes, settings.window, settings=settings)
 
 
-def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], object]], parallelism: int) -> list:
-    """Results of the jobs in order, ``parallelism`` of them running at a time.
-
-    An iterative fit is a chain of short passes that leave most cores idle,
-    so independent fits share the cluster.
-    """
-    with ThreadPool(parallelism) as pool:
-        return pool.map(inheritable_thread_target(spark)(lambda job: job()), jobs, chunksize=1)
-
-
 # ---------------------------------------------------------------------------
 # Classifiers, one job each.
 
@@ -180,7 +168,7 @@ def compare_models(p: Prepared, baselines: DataFrame, target: str, keys: Sequenc
         "discriminant": lambda: models.discriminant(p.train, p.test, keys, p.classes),
         "logistic": lambda: models.logistic(p.train, p.test, p.classes, keys),
     }
-    scored = dict(zip(fits, concurrently(p.train.sparkSession, list(fits.values()), len(fits))))
+    scored = dict(zip(fits, models.concurrently(p.train.sparkSession, list(fits.values()), len(fits))))
     frames = [scored.pop("forests"), baselines]
     frames += [frame.withColumn("model", F.lit(name)) for name, frame in scored.items()]
     union = frames[0].select(*columns)
@@ -255,7 +243,7 @@ def investor_model_comparison(
         baselines = simple_baselines(own.test, F.col("today")[position], p.classes, ["stock"])
         return materialize(compare_models(own, baselines, targets[position]), "investor_predictions")
 
-    parts = concurrently(spark, [partial(compare, i) for i in range(len(targets))], parallelism)
+    parts = models.concurrently(spark, [partial(compare, i) for i in range(len(targets))], parallelism)
     p.train.unpersist()
     predictions = parts[0]
     for part in parts[1:]:
@@ -459,7 +447,7 @@ def autoregressive_fits(samples: FlowSamples, intercept: bool, parallelism: int
         return fit_logit(train, samples.features, intercept)
 
     fits = [partial(fit, target) for target in samples.targets]
-    return dict(zip(samples.targets, concurrently(samples.rows.sparkSession, fits, parallelism)))
+    return dict(zip(samples.targets, models.concurrently(samples.rows.sparkSession, fits, parallelism)))
 
 
 def autoregressive_table(spark: SparkSession, data_dir: str, intercept: bool) -> DataFrame:

@@ -209,3 +209,9 @@ def test_sweep_discriminant_is_exact_per_feature(spark):
         F.avg((F.col("prediction") == F.col("label")).cast("double"))
     ).first()[0]
     assert tree_accuracy > 0.7
+
+
+def test_trees_have_intervals_of_their_own():
+    spans = intervals.tree_intervals(9, trees=55)
+    assert len({tuple(own) for own in spans}) > 20
+    assert all(1 <= len(own) <= 3 for own in spans)
