@@ -1,225 +1,283 @@
 """Every model fitted on one feature at a time, for all features at once.
 
-A one-feature model sees a single number per sample (window length 1).
-Instead of one Spark fit per feature and model, the samples are laid out
-long, one row per (sample, feature), and every fit becomes a grouped
-aggregate keyed by the feature:
-
-* the discriminant needs per-(feature, class) counts, sums and sums of
-  squares: one aggregate, exact;
-* the balanced logistic regression is solved by Newton's method, each
-  iteration one grouped aggregate of gradients and curvatures for all
-  features together (the coefficient table joined in has one row per
-  feature);
-* trees split a numeric feature at bin edges (approximate quantiles, as
-  MLlib does), so with one feature a tree is a function of the bin and the
-  weighted class counts per (feature, bin, class) are sufficient to grow
-  forests (bootstrap counts drawn per bin) and to boost (every row of a bin
-  has the same score).  Those histograms have at most features x bins x
-  classes rows.
+A one-feature model sees that feature's value on each step of the window.
+Instead of one fit per feature and model, every pass over the samples serves
+all features:
+
+* the discriminant needs counts, sums and cross products per feature and
+  class: one pass, exact;
+* the balanced logistic regression is solved by Newton's method, each step one
+  pass that sums the gradients and curvatures of all features;
+* trees split at the edges of bins, so samples that fall into the same bins on
+  all steps are one cell with a count per class.  A task takes the cells of a
+  feature, at most ``CELLS`` or so however many samples there are, and grows
+  its forests and boosted trees from histograms of class weights and residuals.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.expressions import argmax
+from flowlens.functions.expressions import argmax, flatten_window
 from flowlens.operators import models
 
 BINS = 32
+#: The bins of all steps together make about so many cells; longer windows have fewer bins a step.
+CELLS = 4096
+NEWTON_STEPS = 100
 SWEEP_MODELS = ["discriminant", "logistic", "boosted", *[name for name, *_ in models.FORESTS]]
 
 
-def long_rows(samples: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per (sample, feature): keep..., label, feature, v (last step value)."""
-    flat = samples.select(*keep, "label", F.element_at("features", -1).alias("_xs"))
-    return flat.select(
-        *keep, "label", F.posexplode("_xs").alias("j", "v")
-    ).withColumn("feature", F.element_at(F.array(*[F.lit(n) for n in names]), F.col("j") + 1))
+def _windows(batch: pd.DataFrame, features: int) -> np.ndarray:
+    """Values by feature, sample and step of samples with a flat window ``xs``."""
+    return np.stack(batch["xs"].to_numpy()).astype(float).reshape(len(batch), -1, features).transpose(2, 0, 1)
 
 
-def _weights_table(spark: SparkSession, train: DataFrame) -> dict[int, float]:
-    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-    n, k = sum(counts.values()), len(counts)
-    return {label: n / (k * c) for label, c in counts.items()}
+def _flat(samples: DataFrame, *columns: str) -> DataFrame:
+    return samples.select(*columns, "label", flatten_window(F.col("features")).alias("xs"))
 
 
 # ---------------------------------------------------------------------------
-# Discriminant and logistic regression (continuous values).
-
-
-def discriminant_params(train_long: DataFrame, classes: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per feature: (coefficients K, constants K) of the one-dimensional LDA."""
-    moments = train_long.groupBy("j", "label").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("ss")
-    ).collect()
-    by_feature: dict[int, dict[int, tuple[float, float, float]]] = {}
-    for r in moments:
-        by_feature.setdefault(r["j"], {})[r["label"]] = (float(r["n"]), float(r["s"]), float(r["ss"]))
-    params = {}
-    for j, per_class in by_feature.items():
-        n = sum(v[0] for v in per_class.values())
-        scatter = sum(ss - s * s / c for c, s, ss in per_class.values())
-        var = scatter / max(n - len(per_class), 1.0)
-        inv = 1.0 / var if var > 0 else 0.0
-        coef = np.full(classes, 0.0)
-        const = np.full(classes, -np.inf)
-        for k, (c, s, _) in per_class.items():
-            m = s / c
-            coef[k] = inv * m
-            const[k] = -0.5 * inv * m * m + math.log(c / n)
-        params[j] = (coef, const)
+# Discriminant and logistic regression.
+
+
+def discriminant_params(train: DataFrame, features: int, steps: int, classes: int) -> np.ndarray:
+    """Scores' coefficients by feature, class and step, the constant last."""
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for label, rows in batch.groupby("label"):
+                x = _windows(rows, features)
+                yield pd.DataFrame(
+                    {"j": range(features), "label": label, "n": len(rows), "s": list(x.sum(axis=1)),
+                     "xx": list(np.einsum("jnt,jnu->jtu", x, x).reshape(features, -1))}
+                )
+
+    totals = (
+        _flat(train).mapInPandas(moments, "j int, label int, n long, s array<double>, xx array<double>")
+        .groupBy("j", "label")
+        .agg(F.sum("n").alias("n"), *(Summarizer.sum(array_to_vector(F.col(c))).alias(c) for c in ("s", "xx")))
+        .orderBy("j", "label")
+        .toPandas()
+    )
+    params = np.zeros((features, classes, steps + 1))
+    params[:, :, -1] = -np.inf
+    for j, rows in totals.groupby("j"):
+        sums = np.array([v.toArray() for v in rows["s"]])
+        products = np.array([v.toArray() for v in rows["xx"]]).reshape(-1, steps, steps)
+        coef, const = models.discriminant_from_moments(rows["n"].to_numpy(float), sums, products)
+        params[j, rows["label"]] = np.column_stack([coef, const])
     return params
 
 
-def logistic_params(train_long: DataFrame, weights: dict[int, float], iterations: int = 50) -> dict[int, tuple[float, float]]:
-    """Per feature (binary labels): (slope, intercept) minimising
-    0.5 slope^2 + sum_i w_i logloss_i, by Newton steps on all features at once."""
-    spark = train_long.sparkSession
-    w_label = F.element_at(
-        F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))]), F.col("label")
-    )
-    rows = train_long.select("j", "v", F.col("label").cast("double").alias("y"), w_label.alias("w"))
-    features = sorted(r["j"] for r in train_long.select("j").distinct().collect())
-    beta = {j: (0.0, 0.0) for j in features}
-    for _ in range(iterations):
-        table = spark.createDataFrame([(j, a, b) for j, (a, b) in beta.items()], "j int, a double, b double")
-        eta = F.col("a") * F.col("v") + F.col("b")
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        g = F.col("w") * (F.col("y") - p)
-        h = F.col("w") * p * (F.lit(1.0) - p)
-        sums = (
-            rows.join(F.broadcast(table), "j")
+def _class_chances(x: np.ndarray, params: np.ndarray) -> np.ndarray:
+    """Softmax of linear scores by feature, sample and class; a single row of parameters is class 1 against 0."""
+    scores = np.einsum("jnt,jkt->jnk", x, params[:, :, :-1]) + params[:, None, :, -1]
+    if params.shape[1] == 1:
+        scores = np.concatenate([np.zeros_like(scores), scores], axis=2)
+    scores = np.exp(scores - scores.max(axis=2, keepdims=True))
+    return scores / scores.sum(axis=2, keepdims=True)
+
+
+def logistic_params(train: DataFrame, features: int, steps: int, classes: int) -> np.ndarray:
+    """Balanced logistic regressions with an L2 penalty of 1/2 on all but the constants, by feature.
+
+    Two classes have one row of coefficients each, more have one per class.
+    A step that raises a feature's loss is halved until it does not.
+    """
+    outputs = 1 if classes == 2 else classes
+    size = outputs * (steps + 1)
+    rows = models.balanced_weights(train).select("label", "w", flatten_window(F.col("features")).alias("xs"))
+    ridge = np.ones((outputs, steps + 1))
+    ridge[:, -1] = 0.0
+    ridge = ridge.ravel()
+
+    def derivatives(batches: Iterator[pd.DataFrame], params: np.ndarray) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = _windows(batch, features)
+            chances = _class_chances(x, params)
+            w, y = batch["w"].to_numpy(), np.eye(classes)[batch["label"].to_numpy()]
+            loss = -(w * np.log(np.maximum((chances * y).sum(axis=2), 1e-300))).sum(axis=1)
+            p, y = chances[:, :, -outputs:], y[:, -outputs:]
+            x = np.concatenate([x, np.ones((*x.shape[:2], 1))], axis=2)
+            slope = np.einsum("n,jnk,jnt->jkt", w, y - p, x).reshape(features, size)
+            spread = np.einsum("jnk,kl->jnkl", p, np.eye(outputs)) - np.einsum("jnk,jnl->jnkl", p, p)
+            curve = np.einsum("n,jnkl,jnt,jnu->jktlu", w, spread, x, x, optimize=True).reshape(features, -1)
+            yield pd.DataFrame({"j": range(features), "loss": loss, "slope": list(slope), "curve": list(curve)})
+
+    def totals(params: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shaped = params.reshape(features, outputs, steps + 1)
+        found = (
+            rows.mapInPandas(lambda it: derivatives(it, shaped), "j int, loss double, slope array<double>, curve array<double>")
             .groupBy("j")
-            .agg(
-                F.sum(g * F.col("v")).alias("ga"), F.sum(g).alias("gb"),
-                F.sum(h * F.col("v") * F.col("v")).alias("haa"), F.sum(h * F.col("v")).alias("hab"),
-                F.sum(h).alias("hbb"),
-            )
+            .agg(F.sum("loss").alias("loss"), *(Summarizer.sum(array_to_vector(F.col(c))).alias(c) for c in ("slope", "curve")))
+            .orderBy("j")
             .collect()
         )
-        largest = 0.0
-        for r in sums:
-            a, b = beta[r["j"]]
-            grad = np.array([r["ga"] - a, r["gb"]])
-            hess = np.array([[r["haa"] + 1.0, r["hab"]], [r["hab"], r["hbb"]]])
-            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-            beta[r["j"]] = (float(a + step[0]), float(b + step[1]))
-            largest = max(largest, float(np.max(np.abs(step))))
-        if largest < 1e-10:
+        loss = np.array([r["loss"] for r in found]) + 0.5 * (params**2 @ ridge)
+        slope = np.array([r["slope"].toArray() for r in found]) - params * ridge
+        return loss, slope, np.array([r["curve"].toArray() for r in found]).reshape(features, size, size) + np.diag(ridge)
+
+    best = np.zeros((features, size))
+    lowest, slope, curve = totals(best)
+    step = np.einsum("jab,jb->ja", np.linalg.pinv(curve, hermitian=True), slope)
+    for _ in range(NEWTON_STEPS):
+        if np.abs(step).max() <= 1e-9 * max(1.0, np.abs(best).max()):
             break
-    return beta
+        loss, slope, curve = totals(best + step)
+        better = loss <= lowest + 1e-12 * np.abs(lowest)
+        best[better] += step[better]
+        lowest[better] = loss[better]
+        onward = np.einsum("jab,jb->ja", np.linalg.pinv(curve, hermitian=True), slope)
+        step = np.where(better[:, None], onward, step / 2)
+    else:
+        warnings.warn("some one-feature logistic regressions did not converge", stacklevel=2)
+    return best.reshape(features, outputs, steps + 1)
+
+
+def linear_predictions(test: DataFrame, params: dict[str, np.ndarray], features: int, keep: Sequence[str]) -> DataFrame:
+    """Class probabilities of linear models for every test row and feature."""
+    types = ", ".join(f"{name} {test.schema[name].dataType.simpleString()}" for name in keep)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = _windows(batch, features)
+            for name, coefficients in params.items():
+                chances = _class_chances(x, coefficients)
+                for j in range(features):
+                    yield batch.drop(columns="xs").assign(model=name, j=j, probability=list(chances[j]))
+
+    return _flat(test, *keep).mapInPandas(score, f"{types}, label int, model string, j int, probability array<double>")
 
 
 # ---------------------------------------------------------------------------
 # Trees on binned values.
 
 
-def bin_edges(train_long: DataFrame, bins: int = BINS) -> DataFrame:
-    fractions = [i / bins for i in range(1, bins)]
-    return train_long.groupBy("j").agg(F.array_distinct(F.percentile_approx("v", fractions, 10_000)).alias("edges"))
-
-
-def with_bins(long: DataFrame, edges: DataFrame) -> DataFrame:
-    # One row of edges per feature: a broadcast bounded by the feature count.
-    return long.join(F.broadcast(edges), "j").withColumn(
-        "bin", F.size(F.filter(F.col("edges"), lambda e: e < F.col("v")))
-    ).drop("edges")
-
-
-def _gini_tree(counts: np.ndarray, depth: int, lo: int, hi: int) -> list[tuple[int, int, np.ndarray]]:
-    """Leaves (lo, hi, class distribution) of a classification tree over bins
-    [lo, hi) grown on weighted class counts (bins x classes)."""
-    total = counts[lo:hi].sum(axis=0)
-    size = total.sum()
-    if depth == 0 or hi - lo < 2 or size <= 0 or np.count_nonzero(total) <= 1:
-        dist = total / size if size > 0 else np.full(len(total), 1.0 / len(total))
-        return [(lo, hi, dist)]
-    prefix = np.cumsum(counts[lo:hi], axis=0)
-
-    def gini(c):
-        s = c.sum(axis=-1, keepdims=True)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            return np.where(s[..., 0] > 0, s[..., 0] * (1.0 - ((c / s) ** 2).sum(axis=-1)), 0.0)
-
-    left = prefix[:-1]
-    right = total - left
-    impurity = gini(left) + gini(right)
-    best = int(np.argmin(impurity))
-    if impurity[best] >= gini(total[None, :])[0] - 1e-12:
-        return [(lo, hi, total / size)]
-    cut = lo + best + 1
-    return _gini_tree(counts, depth - 1, lo, cut) + _gini_tree(counts, depth - 1, cut, hi)
-
-
-def _regression_tree(n: np.ndarray, s: np.ndarray, depth: int, lo: int, hi: int) -> list[tuple[int, int, float]]:
-    """Leaves (lo, hi, mean) of a variance tree over bins with counts n and sums s."""
-    cnt, tot = n[lo:hi].sum(), s[lo:hi].sum()
-    if depth == 0 or hi - lo < 2 or cnt <= 0:
-        return [(lo, hi, tot / cnt if cnt > 0 else 0.0)]
-    cn, cs = np.cumsum(n[lo:hi])[:-1], np.cumsum(s[lo:hi])[:-1]
-    with np.errstate(invalid="ignore", divide="ignore"):
-        gain = np.where((cn > 0) & (cnt - cn > 0), cs**2 / cn + (tot - cs) ** 2 / (cnt - cn), -np.inf)
-    best = int(np.argmax(gain))
-    if not np.isfinite(gain[best]) or gain[best] <= tot**2 / cnt + 1e-12:
-        return [(lo, hi, tot / cnt)]
-    cut = lo + best + 1
-    return _regression_tree(n, s, depth - 1, lo, cut) + _regression_tree(n, s, depth - 1, cut, hi)
-
-
-def forest_bins(counts: np.ndarray, weights: np.ndarray, trees: int, depth: int, seed: int) -> np.ndarray:
-    """Class probabilities per bin of a balanced forest on raw counts (bins x classes)."""
+def leaf_means(
+    bins: np.ndarray, weight: np.ndarray, sums: np.ndarray, depth: int, tried: int, rng: np.random.Generator
+) -> np.ndarray:
+    """For every cell the mean of its leaf in a tree grown on all of them.
+
+    ``bins`` holds a cell's bin on each step, ``weight`` and ``sums`` its
+    weight and weighted targets.  A node splits where that lowers the squared
+    error most, which for class indicators is the Gini impurity, on one of
+    ``tried`` steps drawn at random.
+    """
+    means = np.zeros_like(sums)
+    nodes = [(np.arange(len(bins)), depth)]
+    while nodes:
+        cells, left = nodes.pop()
+        total, mass = sums[cells].sum(axis=0), weight[cells].sum()
+        means[cells] = total / mass if mass > 0 else 1.0 / sums.shape[1]
+        best, split = (total**2).sum() / mass + 1e-9 if mass > 0 else math.inf, None
+        if left and mass > 0:
+            for step in rng.permutation(bins.shape[1])[:tried]:
+                place = bins[cells, step]
+                below = np.cumsum(np.bincount(place, weight[cells]))[:-1]
+                parts = np.stack([np.cumsum(np.bincount(place, s))[:-1] for s in sums[cells].T], axis=1)
+                inside = (below > 1e-12) & (mass - below > 1e-12)
+                if not inside.any():
+                    continue
+                low, high = np.where(inside, below, 1.0), np.where(inside, mass - below, 1.0)
+                gain = np.where(inside, (parts**2).sum(axis=1) / low + ((total - parts) ** 2).sum(axis=1) / high, -math.inf)
+                if gain.max() > best:
+                    best, split = gain.max(), place <= gain.argmax()
+        if split is not None:
+            nodes += [(cells[split], left - 1), (cells[~split], left - 1)]
+    return means
+
+
+def forest_chances(bins: np.ndarray, counts: np.ndarray, trees: int, depth: int, rule: str, seed: int) -> np.ndarray:
+    """Class probabilities per cell of a class-balanced random forest."""
     rng = np.random.default_rng(seed)
-    out = np.zeros(counts.shape, dtype=float)
+    steps = bins.shape[1]
+    tried = max(1, math.ceil(math.sqrt(steps) if rule == "sqrt" else math.log2(steps)))
+    present = counts.sum(axis=0)
+    balance = np.divide(present.sum(), np.count_nonzero(present) * present, out=np.zeros(len(present)), where=present > 0)
+    total = np.zeros(counts.shape)
     for _ in range(trees):
-        boot = rng.poisson(counts) * weights[None, :]
-        for lo, hi, dist in _gini_tree(boot, depth, 0, len(counts)):
-            out[lo:hi] += dist
-    return out / trees
-
-
-def boosted_bins(counts: np.ndarray, rounds: int, depth: int, step: float) -> np.ndarray:
-    """Class probabilities per bin of gradient boosting with log loss
-    (one model per class for more than two, normalised)."""
-    classes = counts.shape[1]
-    targets = [1] if classes == 2 else list(range(classes))
-    scores = []
-    for k in targets:
-        pos, n = counts[:, k].astype(float), counts.sum(axis=1).astype(float)
-        f = np.zeros(len(counts))
-        for _ in range(rounds):
-            p = 1.0 / (1.0 + np.exp(-f))
-            residual_sum = pos - n * p
-            for lo, hi, value in _regression_tree(n, residual_sum, depth, 0, len(counts)):
-                f[lo:hi] += step * value
-        scores.append(1.0 / (1.0 + np.exp(-f)))
+        drawn = rng.poisson(counts) * balance
+        total += leaf_means(bins, drawn.sum(axis=1), drawn, depth, tried, rng)
+    return total / trees
+
+
+def boosted_chances(bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Class probabilities per cell of gradient boosting, set up as in the model comparison.
+
+    The first tree learns the classes as 1 and -1, the others the residuals of
+    the log loss, and a leaf gives their mean.  More than two classes have
+    a model each against the rest.
+    """
+    rng = np.random.default_rng(models.SEED)
+    n, classes = counts.sum(axis=1), counts.shape[1]
+    chances = []
+    for k in [1] if classes == 2 else range(classes):
+        is_class, others = counts[:, k], n - counts[:, k]
+        score = np.zeros(len(n))
+        for turn in range(models.BOOST_ROUNDS):
+            up, down = (1.0, -1.0) if turn == 0 else (4.0 / (1.0 + np.exp(2.0 * score)), -4.0 / (1.0 + np.exp(-2.0 * score)))
+            residuals = (is_class * up + others * down)[:, None]
+            fitted = leaf_means(bins, n, residuals, models.BOOST_DEPTH, bins.shape[1], rng)[:, 0]
+            score += fitted if turn == 0 else models.BOOST_STEP * fitted
+        chances.append(1.0 / (1.0 + np.exp(-2.0 * score)))
     if classes == 2:
-        return np.stack([1.0 - scores[0], scores[0]], axis=1)
-    stacked = np.stack(scores, axis=1)
-    return stacked / stacked.sum(axis=1, keepdims=True)
-
-
-def tree_tables(spark: SparkSession, train_binned: DataFrame, classes: int, weights: dict[int, float]) -> DataFrame:
-    """(model, j, bin, probability) for the forests and boosting of every feature."""
-    hist = train_binned.groupBy("j", "bin", "label").count().collect()
-    size = BINS
-    grids: dict[int, np.ndarray] = {}
-    for r in hist:
-        grids.setdefault(r["j"], np.zeros((size, classes)))[r["bin"], r["label"]] += r["count"]
-    w = np.array([weights.get(k, 0.0) for k in range(classes)])
-    rows = []
-    for j, grid in grids.items():
-        tables = {"boosted": boosted_bins(grid, models.BOOST_ROUNDS, models.BOOST_DEPTH, models.BOOST_STEP)}
-        for name, trees, depth, _ in models.FORESTS:
-            tables[name] = forest_bins(grid, w, trees, depth, models.SEED + j)
-        for name, probs in tables.items():
-            rows.extend((name, j, b, [float(x) for x in probs[b]]) for b in range(size))
-    return spark.createDataFrame(rows, "model string, j int, bin int, probability array<double>")
+        return np.column_stack([1.0 - chances[0], chances[0]])
+    return np.column_stack(chances) / np.sum(chances, axis=0)[:, None]
+
+
+def _cells(samples: DataFrame, edges: DataFrame, features: int, keep: Sequence[str]) -> DataFrame:
+    """One row per sample and feature with ``cell``, the bins of its steps."""
+    single = samples.select(*keep, "label", "features", F.explode(F.sequence(F.lit(0), F.lit(features - 1))).alias("j"))
+    values = F.transform("features", lambda step: F.get(step, F.col("j")))
+
+    def bins(value: Column, steps: Column) -> Column:
+        return F.size(F.filter(steps, lambda edge: edge < value))
+
+    # One row of edges per feature.
+    return single.join(F.broadcast(edges), "j").select(*keep, "label", "j", F.zip_with(values, "edges", bins).alias("cell"))
+
+
+def tree_predictions(
+    train: DataFrame, test: DataFrame, features: int, steps: int, classes: int, keep: Sequence[str]
+) -> DataFrame:
+    """Class probabilities of the forests and boosted trees for every test row and feature."""
+    bins = max(2, min(BINS, math.floor(CELLS ** (1 / steps) + 1e-9)))
+    values = train.select(F.posexplode("features").alias("t", "step")).select("t", F.posexplode("step").alias("j", "v"))
+    cuts = values.groupBy("j", "t").agg(
+        F.array_distinct(F.percentile_approx("v", [i / bins for i in range(1, bins)], 10_000)).alias("cuts")
+    )
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("t", "cuts"))), lambda step: step["cuts"])
+    edges = cuts.groupBy("j").agg(in_order.alias("edges"))
+    fit, scored = _cells(train, edges, features, []), _cells(test, edges, features, keep)
+    # Cells that only test rows fall into take part with no weight.
+    cells = (
+        fit.select("j", "cell", "label", F.lit(1).alias("n"))
+        .union(scored.select("j", "cell", "label", F.lit(0)))
+        .groupBy("j", "cell")
+        .agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(classes)))
+    )
+
+    def grow(feature: pd.DataFrame) -> pd.DataFrame:
+        feature = feature.sort_values("cell", key=lambda cell: cell.map(tuple))
+        places = np.stack(feature["cell"].to_numpy())
+        counts = feature[[f"n{k}" for k in range(classes)]].to_numpy(float)
+        grown = {"boosted": boosted_chances(places, counts)}
+        for name, trees, depth, rule in models.FORESTS:
+            grown[name] = forest_chances(places, counts, trees, depth, rule, models.SEED + int(feature["j"].iloc[0]))
+        return pd.concat([feature[["j", "cell"]].assign(model=name, probability=list(p)) for name, p in grown.items()])
+
+    chances = cells.groupBy("j").applyInPandas(grow, "j int, cell array<int>, model string, probability array<double>")
+    return scored.join(chances, ["j", "cell"]).select(*keep, "label", "model", "j", "probability")
 
 
 # ---------------------------------------------------------------------------
@@ -228,45 +286,14 @@ def tree_tables(spark: SparkSession, train_binned: DataFrame, classes: int, weig
 
 def sweep_predictions(train: DataFrame, test: DataFrame, names: Sequence[str], classes: int, keep: Sequence[str]) -> DataFrame:
     """(target = feature name, model, keep..., label, prediction, probability) on the test rows."""
-    spark = train.sparkSession
-    train_long = long_rows(train, names, keep)
-    test_long = long_rows(test, names, keep)
-    weights = _weights_table(spark, train)
-
-    lda = discriminant_params(train_long, classes)
-    lda_rows = [(j, [float(c) for c in coef], [float(c) if np.isfinite(c) else -1e300 for c in const]) for j, (coef, const) in lda.items()]
-    lda_table = spark.createDataFrame(lda_rows, "j int, coef array<double>, const array<double>")
-    scores = F.zip_with("coef", "const", lambda a, b: a * F.col("v") + b)
-    top = F.array_max(scores)
-    exps = F.transform(scores, lambda s: F.exp(s - top))
-    total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
-    lda_pred = test_long.join(F.broadcast(lda_table), "j").select(
-        "feature", *keep, "label", F.transform(exps, lambda e: e / total).alias("probability")
-    ).withColumn("model", F.lit("discriminant"))
-
-    frames = [lda_pred]
-    if classes == 2:
-        beta = logistic_params(train_long, weights)
-        coef = spark.createDataFrame([(j, float(a), float(b)) for j, (a, b) in beta.items()], "j int, a double, b double")
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("a") * F.col("v") + F.col("b"))))
-        frames.append(
-            test_long.join(F.broadcast(coef), "j")
-            .select("feature", *keep, "label", F.array(F.lit(1.0) - p, p).alias("probability"))
-            .withColumn("model", F.lit("logistic"))
-        )
-
-    edges = bin_edges(train_long)
-    trees = tree_tables(spark, with_bins(train_long, edges), classes, weights)
-    frames.append(
-        with_bins(test_long, edges)
-        .join(F.broadcast(trees), ["j", "bin"])
-        .select("feature", *keep, "label", "probability", "model")
-    )
-    union = frames[0]
-    for frame in frames[1:]:
-        union = union.unionByName(frame)
-    binary = (F.element_at("probability", 2) > 0.5).cast("int")
-    prediction = binary if classes == 2 else argmax(F.col("probability"))
-    return union.withColumn("prediction", F.when(F.col("model") == "logistic", binary).otherwise(prediction)).withColumnRenamed(
-        "feature", "target"
+    first = train.select(F.size("features").alias("steps")).first()
+    if first is None:
+        raise ValueError("there are no training samples")
+    shape = len(names), first["steps"], classes
+    params = {"discriminant": discriminant_params(train, *shape), "logistic": logistic_params(train, *shape)}
+    columns = [*keep, "label", "model", "j", "probability"]
+    predictions = linear_predictions(test, params, len(names), keep).select(*columns).union(
+        tree_predictions(train, test, *shape, keep).select(*columns)
     )
+    feature = F.element_at(F.array(*map(F.lit, names)), F.col("j") + 1)
+    return predictions.withColumn("target", feature).withColumn("prediction", argmax(F.col("probability"))).drop("j")

@@ -215,3 +215,44 @@ def test_trees_have_intervals_of_their_own():
     spans = intervals.tree_intervals(9, trees=55)
     assert len({tuple(own) for own in spans}) > 20
     assert all(1 <= len(own) <= 3 for own in spans)
+
+
+def _window_frame(spark, x, y, side):
+    """Samples of windows with several steps."""
+    start = dt.date(2001, 1, 1)
+    rows = [("S", start + dt.timedelta(days=i), side, w.tolist(), int(k)) for i, (w, k) in enumerate(zip(x, y))]
+    return spark.createDataFrame(rows, "stock string, date date, side string, features array<array<double>>, label int")
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_sweep_equals_models_fitted_on_one_feature(spark, classes):
+    rng = np.random.default_rng(classes)
+    x = rng.normal(size=(400, 3, 2))
+    signal = x[:, 0, 0] + x[:, 2, 0] + rng.normal(scale=0.5, size=400)
+    y = np.digitize(signal, [0.0] if classes == 2 else [-0.7, 0.7])
+    train, test = _window_frame(spark, x[:300], y[:300], "train"), _window_frame(spark, x[300:], y[300:], "test")
+    got = sweep.sweep_predictions(train, test, ["f0", "f1"], classes, KEYS).toPandas()
+    assert set(got.groupby(["target", "model"]).size()) == {100} and set(got["model"]) == set(sweep.SWEEP_MODELS)
+    for model, scores in got[got["target"] == "f0"].groupby("model"):
+        assert (scores["prediction"] == scores["label"]).mean() > (0.75 if classes == 2 else 0.6), model
+    # Logistic and discriminant models have one optimum, so one feature alone must give the same.
+    alone = [models.vectorize(_window_frame(spark, part[:, :, :1], k, side)) for part, k, side in ((x[:300], y[:300], "train"), (x[300:], y[300:], "test"))]
+    want = {
+        "logistic": models.logistic(*alone, classes, KEYS),
+        "discriminant": models.discriminant(*alone, KEYS, classes),
+    }
+    for model, frame in want.items():
+        expected = np.stack(frame.toPandas().sort_values("date")["probability"])
+        found = np.stack(got[(got["target"] == "f0") & (got["model"] == model)].sort_values("date")["probability"])
+        assert np.allclose(found, expected, atol=1e-4)
+
+
+def test_one_feature_boosting_equals_the_comparison(spark):
+    rng = np.random.default_rng(9)
+    values = rng.integers(0, 8, 300).astype(float)
+    y = (rng.random(300) < 0.1 + 0.1 * values).astype(int)
+    frame = models.vectorize(_window_frame(spark, values[:, None, None], y, "train"))
+    want = np.stack(models.boosted(frame, frame, 2, KEYS).toPandas().sort_values("date")["probability"])
+    counts = np.stack([np.bincount(values[y == k].astype(int), minlength=8) for k in (0, 1)], axis=1)
+    got = sweep.boosted_chances(np.arange(8)[:, None], counts.astype(float))
+    assert np.allclose(got[values.astype(int)], want, atol=1e-6)
