@@ -60,8 +60,8 @@ def vectorize(samples: DataFrame, order: str = "time_major") -> DataFrame:
 
 
 #: Training rows are dealt into so many partitions, and into more where these would hold over ROWS_PER_TASK.
-FIT_PARTITIONS = 32
-ROWS_PER_TASK = 100_000
+FIT_PARTITIONS = 8
+ROWS_PER_TASK = 20_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
