@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from multiprocessing.pool import ThreadPool
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -150,9 +151,9 @@ def _newton_logistic(weighted: DataFrame, test: DataFrame, keep: Sequence[str])
     dim = int(weighted.select(F.size(flat).alias("d")).first()["d"]) + 1
     penalty = np.ones(dim)
     penalty[-1] = 0.0  # the intercept is not penalised
-    beta, _, _ = newton_logit(
+    beta = newton_logit(
         weighted, F.concat(flat, F.array(F.lit(1.0))), dim, max_iter=100, tol=1e-9, weight=F.col("w"), penalty=penalty
-    )
+    ).coefficients
     eta = _dot(flat, beta[:-1]) + F.lit(float(beta[-1]))
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
     return _binary_prediction(test.withColumn("_p", p), keep, F.array(F.lit(1.0) - F.col("_p"), F.col("_p")))
@@ -454,13 +455,35 @@ def independent_columns(gram: np.ndarray, tol: float = 1e-9) -> list[int]:
     return kept
 
 
-def _logit_partials(batches, beta: np.ndarray):
+class LogitFit(NamedTuple):
+    coefficients: np.ndarray
+    #: Inverse of the unpenalised information.
+    covariance: np.ndarray
+    converged: bool
+    #: A combination of the inputs that no label contradicts, at most 1 for any row, or None if there is none.
+    #: Where there is one, no finite optimum exists.
+    separating: np.ndarray | None = None
+    #: That combination tells all rows apart.
+    complete: bool = False
+
+    @property
+    def separable(self) -> bool:
+        return self.separating is not None
+
+
+#: Margins on the wrong side below this part of the largest count as none.
+SEPARATION_TOLERANCE = 1e-6
+
+
+def _logit_partials(batches, beta: np.ndarray, directions: np.ndarray):
     """Per-partition gradient, information matrix and log-likelihood of a
-    logit, each row counted with its weight ``w``."""
+    logit, each row counted with its weight ``w``, and the smallest and
+    largest margin by which each of ``directions`` tells the labels apart."""
     dim = len(beta)
     grad = np.zeros(dim)
     info = np.zeros((dim, dim))
     loglik = 0.0
+    low, high = np.full(len(directions), math.inf), np.full(len(directions), -math.inf)
     seen = False
     for batch in batches:
         if batch.empty:
@@ -474,8 +497,12 @@ def _logit_partials(batches, beta: np.ndarray):
         grad += x.T @ (w * (y - p))
         info += (x * (w * p * (1.0 - p))[:, None]).T @ x
         loglik += float(np.sum(w * (y * eta - np.logaddexp(0.0, eta))))
+        margins = (2.0 * y - 1.0)[:, None] * (x @ directions.T)
+        low, high = np.minimum(low, margins.min(axis=0)), np.maximum(high, margins.max(axis=0))
     if seen:
-        yield pd.DataFrame({"g": [grad.tolist()], "h": [info.ravel().tolist()], "ll": [loglik]})
+        yield pd.DataFrame(
+            {"g": [grad.tolist()], "h": [info.ravel().tolist()], "ll": [loglik], "low": [low.tolist()], "high": [high.tolist()]}
+        )
 
 
 def newton_logit(
@@ -486,18 +513,19 @@ def newton_logit(
     tol: float = 1e-10,
     weight: Column | None = None,
     penalty: np.ndarray | None = None,
-) -> tuple[np.ndarray, np.ndarray, bool]:
+) -> LogitFit:
     """Logit coefficients by Newton's method: maximum likelihood, or with
     row weights and an L2 penalty, the minimum of
     0.5 * sum_j penalty_j * beta_j^2 - sum_i weight_i * loglik_i.
 
     Each iteration is one distributed pass: partitions return their
     gradient and information matrix (d and d x d numbers), which are summed
-    with one aggregate.  A step that raises the objective is halved.  Labels
-    that the inputs separate have no finite optimum; the search then ends
-    once another step would gain next to nothing.
-    Returns (coefficients, covariance = inverse unpenalised information,
-    converged).
+    with one aggregate.  A step that raises the objective is halved.
+
+    Without a penalty there is no finite optimum where the inputs separate the
+    labels: the coefficients grow without end in a direction that no label
+    contradicts.  Each pass therefore also tests the coefficients and the last
+    step as such directions, and the search ends as soon as one of them is.
     """
     from pyspark.ml.stat import Summarizer
 
@@ -510,17 +538,25 @@ def newton_logit(
     beta = np.zeros(dim)
     info = np.eye(dim)
     converged = False
+    step = np.zeros(dim)
     best_objective, best_beta = math.inf, beta
     for _ in range(max_iter):
-        current = beta.copy()
+        current, directions = beta.copy(), np.stack([beta, step])
         partial = data.mapInPandas(
-            lambda it, b=current: _logit_partials(it, b), "g array<double>, h array<double>, ll double"
+            lambda it, b=current, d=directions: _logit_partials(it, b, d),
+            "g array<double>, h array<double>, ll double, low array<double>, high array<double>",
         )
         total = partial.agg(
             Summarizer.sum(array_to_vector(F.col("g"))).alias("g"),
             Summarizer.sum(array_to_vector(F.col("h"))).alias("h"),
             F.sum("ll").alias("ll"),
+            *(F.min(F.col("low")[i]).alias(f"low{i}") for i in range(2)),
+            *(F.max(F.col("high")[i]).alias(f"high{i}") for i in range(2)),
         ).first()
+        for i, direction in enumerate(directions):
+            low, high = total[f"low{i}"], total[f"high{i}"]
+            if penalty is None and high is not None and high > 0 and low >= -SEPARATION_TOLERANCE * high:
+                return LogitFit(beta, np.linalg.pinv(info, hermitian=True), False, direction / high, low > 0)
         objective = 0.5 * float(ridge @ (beta * beta)) - float(total["ll"] or 0.0)
         if objective > best_objective + 1e-12 * abs(best_objective):
             beta = 0.5 * (beta + best_beta)
@@ -537,8 +573,10 @@ def newton_logit(
             converged = True
             break
         if float(grad @ step) < tol:
+            # Another step would gain next to nothing; a fit that still moves far is no optimum.
+            converged = bool(np.max(np.abs(step)) < 1e-4 * max(1.0, np.max(np.abs(beta))))
             break
-    return beta, np.linalg.pinv(info, hermitian=True), converged
+    return LogitFit(beta, np.linalg.pinv(info, hermitian=True), converged)
 
 
 HIDDEN_LAYERS = (64, 32)

@@ -11,6 +11,7 @@ them many times.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -310,34 +311,62 @@ def single_feature_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 LOGIT_COLUMNS = ["feature", "coefficient", "std_error", "z", "p_value"]
 
 
+#: Rows that a separating combination puts below this part of its largest value are not told apart by it.
+SEPARATED = 1e-4
+#: Log odds given to the rows that it tells apart, in place of infinity.
+CERTAIN = 50.0
+
+
+def _combined(xs: Column, weights: Sequence[float]) -> Column:
+    products = F.zip_with(xs, F.array(*[F.lit(float(w)) for w in weights]), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
+
+
 def fit_logit(rows: DataFrame, names: Sequence[str], intercept: bool = False) -> list[tuple]:
     """Unpenalised maximum-likelihood logit on array column ``xs``.
 
     Columns that are linear combinations of earlier ones (for example
     shares summing to 1 across categories) cannot be identified; they are
-    found from X'X and reported with NULL estimates.  Returns rows
-    (feature, coefficient, std_error, z, p_value).
+    found from X'X and reported with NULL estimates.
+
+    Rare inputs can tell the labels of some rows apart without fail.  Their
+    likelihood rises without end, while the others still have one optimum: the
+    fit of the rows that are not told apart.  Coefficients without a finite
+    optimum have no errors, and are large enough to make those rows certain.
+    Returns rows (feature, coefficient, std_error, z, p_value).
     """
-    names = list(names)
-    full = [*names, "const"] if intercept else names
+    full = [*names, "const"] if intercept else list(names)
     vector = F.concat(F.col("xs"), F.array(F.lit(1.0))) if intercept else F.col("xs")
-    _, gram = models.gram_matrix(rows, vector, len(full))
-    kept = models.independent_columns(gram)
-    if not kept:
-        return [(n, None, None, None, None) for n in full]
-    # Naming the vector once keeps the optimizer from repeating its expression per column.
-    chosen = F.filter(vector, lambda _, i: i.isin(kept))
-    beta, cov, _ = models.newton_logit(rows, chosen, len(kept))
-    errors = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    by_index = {}
-    for i, j in enumerate(kept):
-        z = beta[i] / errors[i] if errors[i] > 0 else None
-        p = math.erfc(abs(z) / math.sqrt(2.0)) if z is not None else None
-        by_index[j] = (float(beta[i]), float(errors[i]), None if z is None else float(z), p)
+    endless = np.zeros(len(full))
+    while True:
+        _, gram = models.gram_matrix(rows, vector, len(full))
+        kept = models.independent_columns(gram)
+        if not kept:
+            return [(name, float(w) if w else None, None, None, None) for name, w in zip(full, endless)]
+        # Naming the vector once keeps the optimizer from repeating its expression per column.
+        fit = models.newton_logit(rows, F.filter(vector, lambda _, i: i.isin(kept)), len(kept))
+        if not fit.separable:
+            break
+        apart = np.zeros(len(full))
+        apart[kept] = np.where(np.abs(fit.separating) > SEPARATED * np.abs(fit.separating).max(), fit.separating, 0.0)
+        endless += CERTAIN * apart
+        if fit.complete:
+            return [(name, float(w) if w else None, None, None, None) for name, w in zip(full, endless)]
+        rows = rows.where(F.abs(_combined(vector, apart)) <= SEPARATED)
+    if not fit.converged:
+        warnings.warn("a logit fit ended before its coefficients settled", stacklevel=2)
+    errors = np.sqrt(np.clip(np.diag(fit.covariance), 0.0, None))
     out = []
+    estimates = dict(zip(kept, zip(fit.coefficients.tolist(), errors.tolist())))
     for j, name in enumerate(full):
-        values = by_index.get(j, (None, None, None, None))
-        out.append((name, *values))
+        value, error = estimates.get(j, (None, None))
+        if endless[j]:
+            out.append((name, (value or 0.0) + float(endless[j]), None, None, None))
+        elif not error:
+            out.append((name, value, error, None, None))
+        else:
+            z = value / error
+            out.append((name, value, error, z, math.erfc(abs(z) / math.sqrt(2.0))))
     return out
 
 
@@ -357,9 +386,7 @@ def _scored_logit(rows: DataFrame, coefficients: Sequence[tuple], intercept: boo
     """(stock, date, label, p, prediction, probability) under fitted coefficients."""
     weights = [c[1] or 0.0 for c in coefficients]
     xs = F.concat(F.col("xs"), F.array(F.lit(1.0))) if intercept else F.col("xs")
-    products = F.zip_with(xs, F.array(*[F.lit(float(w)) for w in weights]), lambda a, b: a * b)
-    eta = F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-_combined(xs, weights)))
     prediction, probability = decode_probability(F.col("p"))
     return rows.select("stock", "date", "label", p.alias("p")).select(
         "stock", "date", "label", "p", prediction.alias("prediction"), probability.alias("probability")
@@ -451,15 +478,21 @@ def autoregressive_fits(samples: FlowSamples, intercept: bool, parallelism: int
 
 
 def autoregressive_table(spark: SparkSession, data_dir: str, intercept: bool) -> DataFrame:
-    """Coefficients of the autoregressive logit per investor-flow target, written."""
+    """Coefficients of the autoregressive logit per investor-flow target, written.
+
+    A second table says for each target whether inputs separate its labels, so
+    that some coefficients are no estimates.
+    """
     fits = autoregressive_fits(flow_samples(spark, data_dir), intercept)
     frame = spark.createDataFrame(
         [(target, *row) for target, table in fits.items() for row in table],
         "target string, feature string, coefficient double, std_error double, z double, p_value double",
     )
     path = fresh_folder(spark, "autoregressive_logit")
-    write_parquet(frame.coalesce(1), path)
-    return spark.read.parquet(path).select("target", *LOGIT_COLUMNS)
+    write_parquet(frame.coalesce(1), f"{path}/coefficients")
+    separable = F.bool_or(F.col("coefficient").isNotNull() & F.col("std_error").isNull())
+    write_parquet(frame.groupBy("target").agg(separable.alias("separable")).coalesce(1), f"{path}/targets")
+    return spark.read.parquet(f"{path}/coefficients").select("target", *LOGIT_COLUMNS)
 
 
 def autoregressive_logit_scores(spark: SparkSession, data_dir: str) -> DataFrame:

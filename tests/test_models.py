@@ -256,3 +256,27 @@ def test_one_feature_boosting_equals_the_comparison(spark):
     counts = np.stack([np.bincount(values[y == k].astype(int), minlength=8) for k in (0, 1)], axis=1)
     got = sweep.boosted_chances(np.arange(8)[:, None], counts.astype(float))
     assert np.allclose(got[values.astype(int)], want, atol=1e-6)
+
+
+def test_inputs_that_separate_labels(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(400, 3))
+    # The third input is rare and then decides the label; the others only make it likelier.
+    x[:380, 2] = 0.0
+    y = (rng.random(400) < 1 / (1 + np.exp(-(x[:, 0] - 0.5 * x[:, 1])))).astype(int)
+    y[380:] = x[380:, 2] > 0
+
+    def rows(chosen, labels):
+        return spark.createDataFrame([(v.tolist(), int(k)) for v, k in zip(chosen, labels)], "xs array<double>, label int")
+
+    names = ["a", "b", "c"]
+    partly = fit_logit(rows(x, y), names)
+    usual = fit_logit(rows(x[:380], y[:380]), names)
+    for got, want in zip(partly[:2], usual[:2]):
+        assert got[1:] == pytest.approx(want[1:], rel=1e-4)
+    assert partly[2][1] > 0 and partly[2][2:] == (None, None, None)
+    complete = (x @ [1.0, -2.0, 0.5] > 0).astype(int)
+    assert all(row[1] is not None and row[2] is None for row in fit_logit(rows(x, complete), names))
+    noisy = np.where(rng.random(400) < 0.1, 1 - complete, complete)
+    fit = models.newton_logit(rows(x[:, :2], noisy), F.col("xs"), 2)
+    assert fit.converged and not fit.separable
