@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flowlens.operators import flows
-from flowlens.session import fresh_folder
+from flowlens.session import exact_names, fresh_folder
 from flowlens.sources.ingest import clean_trades
 from flowlens.sources.sinks import read_back, write_csv, write_parquet
 from flowlens.sources.tables import read_trades
@@ -159,7 +159,7 @@ def flow_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compute_flow_features_wide(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Wide flow features and the category list (lazy)."""
-    return flows.flow_features_from(_clean(spark, data_dir))
+    return flows.flow_features_from(_clean(exact_names(spark), data_dir))
 
 
 def flow_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def flow_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     wide, _ = compute_flow_features_wide(spark, data_dir)
     path = fresh_folder(spark, "flow_features_wide")
     write_parquet(wide, path)
-    return spark.read.parquet(path)
+    return wide.sparkSession.read.parquet(path)
 
 
 def export_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from flowlens.operators import evaluation, flows, panel as panel_ops, prices, sa
 from flowlens.operators.ordering import global_rank
 from flowlens.plans.flows import CLEAN_TRADES_SQL
 from flowlens.plans.ingest import CLEAN_INDEX_SQL, CLEAN_QUOTES_SQL
-from flowlens.session import fresh_folder
+from flowlens.session import exact_names, fresh_folder, shared_root
 from flowlens.sources.ingest import clean_index, clean_quotes, clean_trades
+from flowlens.sources.results import write_experiment
 from flowlens.sources.sinks import write_parquet
 from flowlens.sources.tables import read_index, read_quotes, read_stock_list, read_trades
 
@@ -81,6 +83,7 @@ def load_study(
     if not with_flows:
         price_rows = load_prices(spark, data_dir, k=horizon, n=window, stocks=stocks)
         return Study(panel_ops.feature_panel(price_rows, None, start, end), ["volume"], [], price_rows)
+    spark = exact_names(spark)
     clean = clean_trades(only_stocks(read_trades(spark, data_dir), stocks))
     wide, categories = flows.flow_features_from(clean)
     price_rows = load_prices(spark, data_dir, k=horizon, n=window, stocks=stocks)
@@ -230,6 +233,29 @@ def flow_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lagged_flow_correlations(spark: SparkSession, data_dir: str, lags: int = 20) -> DataFrame:
+    """How long a category keeps buying or selling a stock: its net flow against its own flow 1 to ``lags`` rows earlier.
+
+    All lags come from one pass over the panel.  ``n`` counts the pairs; the
+    correlation is NULL with fewer than two or when either side never changes.
+    """
+    base = load_study(spark, data_dir)
+    flow_of = lambda c: F.struct(F.lit(c).alias("category"), col(flows.wide_name(c, "net_scaled_volume1")).alias("flow"))
+    cells = base.panel.select("stock", "date", F.inline(F.array(*map(flow_of, base.categories))))
+    series = Window.partitionBy("stock", "category").orderBy("date")
+    rows = cells.select("stock", "category", "flow", *(F.lag("flow", k).over(series).alias(f"before{k}") for k in range(1, lags + 1)))
+
+    def of_lag(k: int) -> Column:
+        before = F.col(f"before{k}")
+        now = F.when(before.isNotNull(), F.col("flow"))
+        varies = (F.min(now) < F.max(now)) & (F.min(before) < F.max(before))
+        correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(now, before)))
+        return F.struct(F.lit(k).alias("lag"), F.when(varies, correlation).alias("correlation"), F.count(before).alias("n"))
+
+    found = rows.groupBy("stock", "category").agg(F.array(*map(of_lag, range(1, lags + 1))).alias("lags"))
+    return found.select("stock", "category", F.inline("lags"))
+
+
 def trading_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each category gained or lost by trading each stock."""
     return flows.trading_profits(clean_trades(read_trades(spark, data_dir)), _quotes(spark, data_dir))
@@ -497,12 +523,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the baselines' confusion and metric tables to a results folder."""
-    from flowlens.sources.results import write_experiment
-
+    """Write the baselines' confusion and metric tables; a rerun over the same folder replaces them."""
     predictions = baseline_predictions(spark, data_dir).withColumn("target", F.lit(PRICE_TARGET))
-    out = fresh_folder(spark, "results")
-    confusion, _ = write_experiment(predictions, out, classes=2)
+    experiment = f"baselines-{crc32(data_dir.rstrip('/').encode()):08x}"
+    confusion, _ = write_experiment(predictions, f"{shared_root(spark)}/results/{experiment}", classes=2)
     return confusion
 
 

@@ -46,6 +46,19 @@ def build_session(
     return spark
 
 
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that tells apart column names which differ only in case.
+
+    Tables with a column per investor category need it, since categories are exact text.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for written tables and checkpoints.
 
