@@ -577,55 +577,3 @@ def newton_logit(
             converged = bool(np.max(np.abs(step)) < 1e-4 * max(1.0, np.max(np.abs(beta))))
             break
     return LogitFit(beta, np.linalg.pinv(info, hermitian=True), converged)
-
-
-HIDDEN_LAYERS = (64, 32)
-MAX_EPOCHS = 500
-PATIENCE = 20
-
-
-def neural(
-    fit: DataFrame,
-    validation: DataFrame,
-    test: DataFrame,
-    classes: int,
-    keep: Sequence[str],
-    hidden: Sequence[int] = HIDDEN_LAYERS,
-    max_epochs: int = MAX_EPOCHS,
-    patience: int = PATIENCE,
-) -> DataFrame:
-    """Feed-forward network (inputs, 64, 32, classes) with early stopping.
-
-    One epoch is one full-batch L-BFGS step over the fit rows, continued
-    from the previous epoch's weights.  After each epoch the validation
-    accuracy is measured with one aggregate; training stops after
-    ``patience`` epochs without a better accuracy and the best weights are
-    kept.
-    """
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-
-    dim = len(fit.select("x").first()["x"])
-    layers = [dim, *hidden, classes]
-    best_acc, best_model, waited, weights = -1.0, None, 0, None
-    for epoch in range(max_epochs):
-        estimator = MultilayerPerceptronClassifier(
-            featuresCol="x", labelCol="label", layers=layers, maxIter=1, seed=SEED, solver="l-bfgs"
-        )
-        if weights is not None:
-            estimator.setInitialWeights(weights)
-        model = estimator.fit(fit)
-        weights = model.weights
-        acc = (
-            model.transform(validation)
-            .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")))
-            .first()[0]
-        )
-        acc = -1.0 if acc is None else acc
-        if acc > best_acc:
-            best_acc, best_model, waited = acc, model, 0
-        else:
-            waited += 1
-            if waited >= patience:
-                break
-    scored = best_model.transform(test)
-    return _finish(scored, keep, vector_to_array(F.col("probability")))

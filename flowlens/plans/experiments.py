@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.expressions import col, decode_probability, direction_label, one_hot, ratio
-from flowlens.operators import evaluation, intervals, models, sweep
+from flowlens.operators import evaluation, intervals, models, network, sweep
 from flowlens.operators import flows as flow_ops
 from flowlens.operators import panel as panel_ops
 from flowlens.operators.ordering import global_rank
@@ -138,7 +138,7 @@ def neural_classifier(spark: SparkSession, data_dir: str, fit_rows: int = 10_000
     fit_rows = min(fit_rows, ranked.count() * 4 // 5)
     fit = ranked.filter(F.col("rank") <= fit_rows).drop("rank")
     validation = ranked.filter(F.col("rank") > fit_rows).drop("rank")
-    predictions = models.neural(fit, validation, p.test, p.classes, KEYS)
+    predictions = network.neural(fit, validation, p.test, p.classes, KEYS)
     out = fresh_folder(spark, "neural_classifier")
     write_parquet(predictions, f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
