@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -275,8 +276,8 @@ def adaboost(train: DataFrame, test: DataFrame, classes: int, keep: Sequence[str
     """Multi-class AdaBoost (SAMME) with 55 rounds of decision stumps.
 
     Each round fits a weighted stump with MLlib, measures its weighted error
-    with one aggregate, and reweights the rows; the weights column is
-    checkpointed every few rounds so the lineage stays short.  Class
+    with one aggregate, and reweights the rows; the weights are kept from round
+    to round and checkpointed every few rounds so the lineage stays short.  Class
     probabilities are the softmax of the summed votes divided by the class
     count less one.
     """
@@ -299,12 +300,16 @@ def adaboost(train: DataFrame, test: DataFrame, classes: int, keep: Sequence[str
             break
         alpha = math.log((1.0 - err) / err) + math.log(classes - 1.0)
         stumps.append((stump, alpha))
-        rows = marked.select(
+        # The new weights are kept, so no round repeats an earlier one; a lost
+        # executor goes back to the last checkpoint at most.
+        reweighted = marked.select(
             *[c for c in train.columns],
             (F.col("w") * F.exp(F.lit(alpha) * F.col("_miss"))).alias("w"),
         )
-        if r % 10 == 9:
-            rows = rows.checkpoint()
+        earlier, rows = rows, reweighted.checkpoint() if r % 10 == 9 else reweighted.persist(StorageLevel.MEMORY_AND_DISK)
+        rows.count()
+        earlier.unpersist()
+    rows.unpersist()
     scored = test
     votes = [F.lit(0.0) for _ in range(classes)]
     for i, (stump, alpha) in enumerate(stumps):
