@@ -157,7 +157,9 @@ def repeated_stretches(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     found = _extended(texts, _seeds(texts, _shared_anchors(texts, length), length), length)
     runs = found.where(F.col("run").isNotNull())
-    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"))
+    # As a table of its own, so that a run found very often can be spread over tasks when joined.
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("found"))
+    firsts = written(firsts.where("found > 1").drop("found"), "first-runs")
     place = [*ROW, "first", "end"]
     repeats = found.where(F.col("run").isNull()).select(*place).union(
         runs.join(firsts, "run").where("doc_id > first_doc").select(*place)
