@@ -129,7 +129,8 @@ def read_stock_files(
         .options(sep=separator, header=True, quote='"', escape='"', multiLine=line_breaks, pathGlobFilter=f"*{ending}")
         .csv(folder)
         .select(F.array(*fields).alias("fields"), file.alias("file"))
-        .join(places, "file")
+        # As many rows as there are files, a list that the driver holds anyway.
+        .join(F.broadcast(places), "file")
     )
     value = {header: F.nullif(F.get("fields", F.col(f"at_{name}")), F.lit("")) for header, name in columns.items()}
     # The reader drops each file's first line; a header below it is still there.
