@@ -102,7 +102,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, rows_per_file
     """
     if "shard" in docs.columns:
         raise ValueError("the documents already have a column named shard")
-    placed = shard_documents(docs).select(F.col("doc_id").alias("placed_id"), "shard", "slot")
+    placed = shard_documents(docs, shards).select(F.col("doc_id").alias("placed_id"), "shard", "slot")
     rows = docs.join(placed, F.col("doc_id").eqNullSafe(F.col("placed_id")))
     file = F.floor(F.col("slot") / rows_per_file)
     rows.repartition("shard", file).select(*docs.columns, "shard").write.partitionBy("shard").parquet(path)

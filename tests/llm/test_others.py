@@ -102,6 +102,8 @@ def test_shards_are_even_whole_and_gapless(spark, tmp_path):
     assert all(sorted(slots) == list(range(len(slots))) for slots in places.values())
     assert max(len(s) for t, s in homes.items() if (t or "").startswith("few")) == 1
     assert shard_documents(docs.limit(0)).count() == 0
+    write_shards(docs, str(tmp_path / "few"), shards=4)
+    assert {r["shard"] for r in spark.read.parquet(str(tmp_path / "few")).select("shard").distinct().collect()} <= set(range(4))
     write_shards(docs, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(rows)
 
