@@ -1,9 +1,7 @@
 """Find credentials in texts: known forms, and strings that look randomly drawn.
 
 Known forms are assignments to a secret-like name, access key ids and long
-hexadecimal runs.  Beyond them, long tokens with a digit are tested for
-randomness in the alphabet they seem to be written in: chi-squared uniformity
-of the characters, runs above and below the middle of the alphabet, and serial
+hexadecimal runs.  Beyond them, long tokens are tested for in the alphabet they seem to be written in: chi-squared uniformity of the characters, runs above and below the middle of the alphabet, and serial
 correlation of neighbours.  Ordinary tokens fail the tests.  Because short
 tokens fail less clearly, the level at which a token counts as ordinary is set
 for each band of lengths over the whole corpus, by the Benjamini-Hochberg rule;
@@ -15,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.arrays import block_length, fold_before, once
 from flowlens.llm.storage import written
 
 #: Kinds in their order, with the pattern of a match.
@@ -25,8 +24,12 @@ BASE_PATTERNS = {
 }
 SECRET_LENGTH = 6
 KINDS = (*BASE_PATTERNS, "random")
-#: A run of token characters with a digit in it.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}"
+#: The end of an assignment whose value is long enough for a secret.
+ASSIGNED = rf"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{{{SECRET_LENGTH},}}$"
+#: Stands for each character of an assignment while tokens are looked for.
+COVER = "\ufdd0"
+#: A run of token characters.
+TOKEN = rf"(?<![A-Za-z0-9+/_{COVER}-])[A-Za-z0-9+/_{COVER}-]{{20,}}"
 #: Alphabets by pattern, narrowest first.
 ALPHABETS = {
     r"^[0-9]+$": "",
@@ -35,6 +38,7 @@ ALPHABETS = {
     r"^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     r"^[a-z0-9]+$": "abcdefghijklmnopqrstuvwxyz0123456789",
     r"^[A-Z0-9]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    r"^[A-Za-z]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     r"^[A-Za-z0-9]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     r"": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 }
@@ -46,25 +50,42 @@ SURELY_ORDINARY = 0.01
 STEPS = 20
 
 
+def _pieces(text: Column, pattern: str) -> Column:
+    """The text as pairs of what lies before a match and the match; the last pair has no match."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
+
+
 def _spans(text: Column, kind: int, pattern: str) -> Column:
-    """Start and end in code points of every match, leftmost first.
+    """Start and end in code points of every match, leftmost first."""
+
+    def place(matched: Column) -> Column:
+        lengths = F.transform(matched, lambda piece: F.length(piece["gap"]) + F.length(piece["match"]))
+        before = fold_before(lengths, F.lit(0), lambda total, length: total + length)
+
+        def span(piece: Column, at: Column) -> Column:
+            begin = at + F.length(piece["gap"])
+            end = begin + F.length(piece["match"])
+            return F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["match"].alias("match"))
+
+        return F.zip_with(matched, before, span)
+
+    matched = F.filter(_pieces(text, pattern), lambda piece: piece["match"].isNotNull())
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
+    return F.when(text.rlike(pattern), once(matched, place)).otherwise(none)
 
-    What lies between matches and the matches themselves alternate, so their
-    lengths add up to positions.
-    """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>").alias("spans"))
 
-    def step(done: Column, piece: Column) -> Column:
-        begin = done["at"] + F.length(piece["gap"])
-        end = begin + F.length(piece["match"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+def _cover_assignments(text: Column) -> Column:
+    """The text with every character of a secret's assignment covered, so that positions stay."""
+    pattern = BASE_PATTERNS["assign"]
+    plain = lambda part: F.replace(part, F.lit(COVER), F.lit(" "))
 
-    matched = F.filter(pieces, lambda piece: piece["match"].isNotNull())
-    spans = F.aggregate(matched, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(start["spans"])
+    def covered(piece: Column) -> Column:
+        match = F.coalesce(piece["match"], F.lit(""))
+        hidden = F.when(match.rlike(ASSIGNED), F.repeat(F.lit(COVER), F.length(match))).otherwise(match)
+        return F.concat(plain(piece["gap"]), hidden)
+
+    return F.when(text.rlike(pattern), F.array_join(F.transform(_pieces(text, pattern), covered), "")).otherwise(plain(text))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -81,34 +102,47 @@ def randomness(token: Column) -> Column:
     alphabet = F.lit(None)
     for pattern, letters in reversed(ALPHABETS.items()):
         alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    size, length = F.length(alphabet).cast("double"), F.length(token).cast("double")
     chars = F.filter(F.split(token, ""), lambda c: c != "")
+    tested = lambda letters: F.when(F.length(letters) > 0, once(chars, lambda found: _three_tests(token, found, letters)))
+    return once(alphabet, tested)
+
+
+def _three_tests(token: Column, chars: Column, alphabet: Column) -> Column:
+    """The smallest p-value of the three tests, times three."""
+    size, length = F.length(alphabet).cast("double"), F.length(token).cast("double")
     repeats = F.aggregate(
         F.array_distinct(chars),
         F.lit(0.0),
         lambda total, c: total + F.pow(length - F.length(F.replace(token, c, F.lit(""))), F.lit(2)),
     )
-    chi_squared = repeats * size / length - length
     degrees = size - 1
+    chi_squared = repeats * size / length - length
     cube = F.pow(F.greatest(chi_squared, F.lit(0.0)) / degrees, F.lit(1 / 3))
     uniformity = _upper_tail((cube - (1 - 2 / (9 * degrees))) / F.sqrt(2 / (9 * degrees)))
 
+    def runs_and_correlation(places: Column) -> Column:
+        above = F.size(F.filter(places, lambda x: x > 0)).cast("double")
+        pairs = F.zip_with(
+            F.slice(places, F.lit(1), F.size(places) - 1), F.slice(places, F.lit(2), F.size(places) - 1),
+            lambda a, b: F.struct(((a > 0) != (b > 0)).cast("int").alias("turn"), (a * b).alias("product")),
+        )
+        none = F.struct(F.lit(0).alias("turn"), F.lit(0.0).alias("product"))
+        both = lambda total, pair: F.struct(
+            (total["turn"] + pair["turn"]).alias("turn"), (total["product"] + pair["product"]).alias("product")
+        )
+        power = F.aggregate(places, F.lit(0.0), lambda total, x: total + x * x)
+        mean = 2 * above * (length - above) / length
+        spread = F.sqrt(mean * F.greatest(mean - 1, F.lit(0.5)) / length)
+
+        def smaller(sums: Column) -> Column:
+            run_test = F.when(mean == 0, 0.0).otherwise(2 * _upper_tail(F.abs(sums["turn"] - mean) / spread))
+            return F.least(run_test, 2 * _upper_tail(F.abs(sums["product"] / power) * F.sqrt(length)))
+
+        return once(F.aggregate(pairs, none, both), smaller)
+
     # Places in the alphabet, counted from its middle.
     places = F.transform(chars, lambda c: F.position(c, alphabet) - (size + 1) / 2)
-    neighbours = F.arrays_zip(
-        F.slice(places, F.lit(1), F.size(places) - 1).alias("a"), F.slice(places, F.lit(2), F.size(places) - 1).alias("b")
-    )
-    above = F.size(F.filter(places, lambda x: x > 0)).cast("double")
-    below = length - above
-    runs = 1 + F.size(F.filter(neighbours, lambda n: (n["a"] > 0) != (n["b"] > 0)))
-    mean = 2 * above * below / length
-    spread = F.sqrt(mean * F.greatest(mean - 1, F.lit(0.5)) / length)
-    run_test = F.when((above == 0) | (below == 0), 0.0).otherwise(2 * _upper_tail(F.abs(runs - 1 - mean) / spread))
-
-    power = F.aggregate(places, F.lit(0.0), lambda total, x: total + x * x)
-    product = F.aggregate(neighbours, F.lit(0.0), lambda total, n: total + n["a"] * n["b"])
-    serial = 2 * _upper_tail(F.abs(product / power) * F.sqrt(length))
-    return F.when(size > 0, F.least(F.lit(1.0), 3 * F.least(uniformity, run_test, serial)))
+    return F.least(F.lit(1.0), 3 * F.least(uniformity, once(places, runs_and_correlation)))
 
 
 def ordinary_levels(tests: DataFrame, rate: float = FALSE_DISCOVERIES) -> dict[int, float]:
@@ -150,16 +184,15 @@ def _with_spans(docs: DataFrame, kept: str, text_column: str) -> DataFrame:
     for kind, (name, pattern) in enumerate(BASE_PATTERNS.items()):
         spans = _spans(text, kind, pattern)
         if name == "assign":
-            long_enough = rf"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{{{SECRET_LENGTH},}}$"
-            spans = F.filter(spans, lambda span: span["match"].rlike(long_enough))
+            spans = F.filter(spans, lambda span: span["match"].rlike(ASSIGNED))
         base.append(spans)
-    scanned = docs.select(kept, F.concat(*base).alias("base"), _spans(text, len(base), TOKEN).alias("tokens"))
-    fresh = F.filter(
-        "tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    )
+    scanned = docs.select(kept, F.concat(*base).alias("base"), _spans(_cover_assignments(text), len(base), TOKEN).alias("tokens"))
+    # Key ids and hexadecimal runs lie within one token.
+    known = f"{COVER}|{BASE_PATTERNS['access']}|{BASE_PATTERNS['hex']}"
+    fresh = F.filter("tokens", lambda token: ~token["match"].rlike(known))
     plain = lambda span: F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"))
     tested = F.transform(
-        "tokens",
+        fresh,
         lambda t: F.struct(
             plain(t).alias("span"),
             F.floor(F.log2(t["end"] - t["start"])).cast("int").alias("band"),
@@ -167,7 +200,7 @@ def _with_spans(docs: DataFrame, kept: str, text_column: str) -> DataFrame:
         ),
     )
     scanned = written(
-        scanned.withColumn("tokens", fresh).select(kept, F.transform("base", plain).alias("base"), tested.alias("tokens")),
+        scanned.select(kept, F.transform("base", plain).alias("base"), tested.alias("tokens")),
         "secret-spans",
     )
     tests = scanned.where(F.size("tokens") > 0).select(F.inline("tokens")).where(F.col("p").isNotNull())
@@ -183,6 +216,31 @@ def _with_spans(docs: DataFrame, kept: str, text_column: str) -> DataFrame:
     return scanned.select(kept, F.array_sort(F.concat("base", random)).alias("spans"))
 
 
+def _replace(text: Column, spans: Column, mark: str) -> Column:
+    """The text with each span replaced by ``mark``; spans that touch become one."""
+    # Between a span and all before it lies the text from their furthest end to its start.
+    reach = fold_before(F.transform(spans, lambda span: span["end"]), F.lit(0), lambda end, other: F.greatest(end, other))
+    between = F.zip_with(spans, reach, lambda span, end: F.struct(end.alias("start"), span["start"].alias("end")))
+    apart = F.filter(between, lambda gap: (gap["end"] > gap["start"]) | (gap["start"] == 0))
+    last = F.struct(F.array_max(F.transform(spans, lambda span: span["end"])).alias("start"), F.length(text).alias("end"))
+
+    def cut(gaps: Column, step: Column) -> Column:
+        """Cut blocks of neighbouring gaps from the text, and the gaps from the blocks."""
+
+        def texts(part: Column) -> Column:
+            begin = part[0]["start"]
+            block = F.substring(text, begin + 1, F.element_at(part, -1)["end"] - begin)
+            inside = lambda whole: F.transform(
+                part, lambda gap: F.substring(whole, gap["start"] - begin + 1, gap["end"] - gap["start"])
+            )
+            return F.array_join(once(block, inside), mark)
+
+        begins = F.sequence(F.lit(1), F.size(gaps), step)
+        return F.array_join(F.transform(begins, lambda at: once(F.slice(gaps, at, step), texts)), mark)
+
+    return once(F.concat(apart, F.array(last)), lambda gaps: once(block_length(gaps), lambda step: cut(gaps, step)))
+
+
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """The documents with every found span replaced by ``mark``; overlapping spans become one.
 
@@ -193,18 +251,7 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     rows = _with_spans(docs.select(F.struct("*").alias("document")), "document", "document.text")
     found = F.size("spans") > 0
     text = F.col("document.text")
-
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        apart = (span["start"] > done["at"]) | (done["at"] == 0)
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"]).alias("text"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.when(found, F.aggregate("spans", start, cut, rest)).otherwise(text)
+    clean = F.when(found, _replace(text, F.col("spans"), mark)).otherwise(text)
     changed = F.col("document").withField("text", clean)
     if "n_chars" in docs.columns:
         length = F.length(clean).cast(docs.schema["n_chars"].dataType)

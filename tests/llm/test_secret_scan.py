@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import random
 import re
+import string
+import time
 
 from flowlens.llm.secret_scan import KINDS, find_secrets, redact, secret_spans
 
@@ -48,6 +50,26 @@ def test_random_tokens_are_told_from_ordinary_ones(spark):
     assert not [i for i in found if i >= 60]
 
 
+def test_random_letters_without_a_digit_are_found(spark):
+    rng = random.Random(12)
+    keys = ["".join(rng.choices(string.ascii_letters, k=24)) for _ in range(60)]
+    ordinary = ["InternationalizationOfTheProgram", "well-known-names-in-the-documentation", "path/to/another/folder/of/texts"]
+    rows = [(i, f"a {t} b", None, None) for i, t in enumerate(keys + ordinary * 5)]
+    found = {r.doc_id for r in find_secrets(spark.createDataFrame(rows, SCHEMA)).collect() if r.spans}
+    assert len([i for i in found if i < 60]) >= 54
+    assert not [i for i in found if i >= 60]
+
+
+def test_a_text_full_of_secrets(spark):
+    key = base64.b64encode(random.Random(3).randbytes(18)).decode()
+    text = f"token=abcdef x {key} " * 50_000
+    start = time.monotonic()
+    clean = redact(spark.createDataFrame([(1, text, None, len(text))], SCHEMA)).first()
+    same = clean.text == "[SECRET] x [SECRET] " * 50_000
+    assert same, clean.text[:100]
+    assert time.monotonic() - start < 60
+
+
 def test_redaction_leaves_no_secret_and_all_else(spark):
     texts = make_texts()
     docs = spark.createDataFrame([(i, t, "clash", len(t or "")) for i, t in enumerate(texts)] + [(None, "x", None, None)], SCHEMA)
