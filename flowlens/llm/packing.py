@@ -1,15 +1,17 @@
 """Pack tokenized documents into as few fixed-length training sequences as possible.
 
-Documents are tokenized, cut where they exceed a sequence, and dealt evenly
-over tasks.  Each task fills sequences by best fit, largest piece first, and
+Documents are tokenized, cut where they exceed a sequence, and their lengths
+dealt evenly over tasks.  Each task fills sequences by best fit, largest piece first, and
 then improves them by local search: the emptiest sequence gives its pieces
 away by moves, one-for-one and two-for-one exchanges, each of which makes the
-fuller side fuller, until it is empty.
+fuller side fuller, until it is empty.  What lies in each task's emptiest
+sequence is then packed again together, until one task holds it all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -17,16 +19,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowlens.llm.storage import written
 from flowlens.llm.tokens import vocabulary_path, word_tokenizer
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-#: Pieces packed together in one task.  Each task leaves at most about one
-#: sequence partly filled, so more pieces a task waste less and take more memory.
-PIECES_PER_TASK = 8_192
+#: Pieces packed together in one task, by their lengths alone.
+PIECES_PER_TASK = 16_384
 OUTPUT_BYTES = 8 << 20
 
 
@@ -169,11 +169,30 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: in
 
     All columns are kept; ``doc_id`` and ``piece`` deal the pieces over tasks
     and settle ties, so a rerun places every piece alike.  Offsets within a
-    sequence start at 0 and leave no gap.  ``pieces`` is read twice, so pass
-    a written table.
+    sequence start at 0 and leave no gap.  Pieces without a ``doc_id`` are
+    packed like all others.
     """
-    tasks = max(1, -(-pieces.count() // pieces_per_task))
-    schema = T.StructType(pieces.schema.fields + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    # As one column, the pieces' own columns can have any names.
+    rows = written(pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("content")), "pieces")
+    left = rows.select("row", *(F.col(f"content.{name}").cast("long").alias(name) for name in ("doc_id", "piece", "length")))
+    tasks = max(1, -(-left.count() // pieces_per_task))
+    turns = []
+    while True:
+        turn = _pack_in_tasks(left, capacity, tasks, len(turns))
+        if tasks == 1:
+            turns.append(turn)
+            break
+        turn = written(turn, "packed")
+        turns.append(turn.where(~F.col("open")))
+        left = turn.where("open").select(*left.columns)
+        # At least halved, so that this ends.
+        tasks = min(tasks // 2, max(1, -(-left.count() // pieces_per_task)))
+    places = reduce(DataFrame.unionByName, turns).select("row", "sequence_id", "offset")
+    return rows.join(places, "row").select("content.*", "sequence_id", "offset")
+
+
+def _pack_in_tasks(pieces: DataFrame, capacity: int, tasks: int, turn: int) -> DataFrame:
+    """Pack ``row, doc_id, piece, length`` within tasks; ``open`` marks what lies in a task's emptiest sequence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -181,7 +200,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: in
             return
         table = pa.Table.from_batches(held)
         order = pa.compute.sort_indices(
-            table, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+            table, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("row", "ascending")]
         )
         sizes = table["length"].take(order).to_numpy()
         if sizes[0] > capacity:
@@ -191,16 +210,24 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_task: in
         before = np.cumsum(sizes[by_bin]) - sizes[by_bin]
         starts = np.flatnonzero(np.diff(bins[by_bin], prepend=-1))
         offsets = before - np.repeat(before[starts], np.diff(starts, append=len(bins)))
-        first_id = TaskContext.get().partitionId() << 32
-        rows = table.take(order.take(pa.array(by_bin)))
-        rows = rows.append_column("sequence_id", pa.array(bins[by_bin] + first_id, pa.int64()))
-        yield from rows.append_column("offset", pa.array(offsets, pa.int64())).to_batches(max_chunksize=4096)
-
-    return pieces.repartition(tasks, "doc_id", "piece").mapInArrow(run, schema)
+        fill = np.bincount(bins, weights=sizes)
+        fill[np.bincount(bins, minlength=len(fill)) == 0] = capacity
+        emptiest = int(fill.argmin())
+        is_open = (bins[by_bin] == emptiest) & (fill[emptiest] < capacity)
+        first_id = (turn << 56) + (TaskContext.get().partitionId() << 28)
+        packed = table.take(order.take(pa.array(by_bin)))
+        packed = packed.append_column("sequence_id", pa.array(bins[by_bin] + first_id, pa.int64()))
+        packed = packed.append_column("offset", pa.array(offsets, pa.int64()))
+        yield from packed.append_column("open", pa.array(is_open)).to_batches(max_chunksize=4096)
+
+    spread = F.when(F.col("doc_id").isNull(), F.col("row"))
+    return pieces.repartition(tasks, "doc_id", "piece", spread).mapInArrow(
+        run, "row long, doc_id long, piece long, length long, sequence_id long, offset long, open boolean"
+    )
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in 4096-token sequences, with a checksum of its ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     pieces = tokenize_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(written(pieces, "pieces"))
+    return pack(pieces)

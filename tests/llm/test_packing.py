@@ -73,3 +73,16 @@ def test_a_rerun_places_pieces_alike(spark):
         rng.shuffle(rows)
         runs.append(sorted(pack(spark.createDataFrame(rows, schema), pieces_per_task=200).collect()))
     assert runs[0] == runs[1]
+
+
+def test_what_tasks_leave_over_is_packed_together(spark):
+    rng = random.Random(5)
+    rows = [(i if i % 3 else None, i, rng.randint(1, 20)) for i in range(5000)]
+    packed = pack(spark.createDataFrame(rows, "doc_id long, piece int, length long"), 1000, pieces_per_task=300).collect()
+    assert sorted((r.doc_id or -1, r.piece, r.length) for r in packed) == sorted((d or -1, p, n) for d, p, n in rows)
+    fill = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == fill.get(r.sequence_id, 0)
+        fill[r.sequence_id] = r.offset + r.length
+    assert max(fill.values()) <= 1000
+    assert len(fill) == -(-sum(r[2] for r in rows) // 1000)
