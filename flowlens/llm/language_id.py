@@ -22,6 +22,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 #: Labelled documents per language that the network learns from.
 TEXTS_PER_LANGUAGE = 1_000
+#: Characters taken from each of them.
+EXCERPT = 4_000
 UNDETERMINED = "und"
 #: Windows run together; their responses fit a processor's cache.
 WINDOWS_AT_ONCE = 16
@@ -126,10 +128,11 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
         .where(F.col("turn") <= texts_per_language)
         .select(F.col("doc_id").alias("drawn_id"))
     )
+    # An excerpt from anywhere in the text, more than training draws from it.
+    begin = (F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), F.greatest(F.lit(1), F.length("text") - EXCERPT + 1)) + 1).cast("int")
     rows = (
         usable.join(F.broadcast(sample), F.col("doc_id") == F.col("drawn_id"), "left_semi")
-        # A few thousand bytes of each text are more than training draws from it.
-        .select("doc_id", "lang", F.substring("text", 1, 4_000).alias("text"))
+        .select("doc_id", "lang", F.substring("text", begin, F.lit(EXCERPT)).alias("text"))
         .orderBy("doc_id")
         .collect()
     )
@@ -144,20 +147,12 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     probability of the named language.  Other columns are ignored.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select("doc_id", F.when(lettered, F.col("text").cast("binary")).alias("text"))
+    rows = docs.select("doc_id", F.when(lettered, F.col("text")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
-            for text in batch.column(1):
-                if not text.is_valid or network is None:
-                    names.append(UNDETERMINED)
-                    scores.append(float(not text.is_valid))
-                    continue
-                mean = network.log_probabilities(windows_of(text.as_py())).mean(axis=0)
-                likely = np.exp(mean - mean.max())
-                names.append(network.languages[int(mean.argmax())])
-                scores.append(float(likely.max() / likely.sum()))
+            named = [_name(network, text.as_py()) for text in batch.column(1)]
+            names, scores = zip(*named) if named else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
             )
@@ -166,6 +161,15 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
+def _name(network: ByteNetwork | None, text: str | None) -> tuple[str, float]:
+    """The likeliest language of a text and its probability."""
+    if text is None or network is None:
+        return UNDETERMINED, float(text is None)
+    mean = network.log_probabilities(windows_of(text.encode())).mean(axis=0)
+    likely = np.exp(mean - mean.max())
+    return network.languages[int(mean.argmax())], float(likely.max() / likely.sum())
+
+
 def is_held_out(doc_id: str = "doc_id"):
     """Whether a document is kept out of training, by the checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
@@ -176,14 +180,20 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
 
     Rejects texts without letters and those where no language reaches
     ``least_score``.  Without labels to learn languages from, every text with
-    a letter stays.  Rows keep their columns; ``doc_id`` identifies a row.
+    a letter stays.  Rows keep their columns, and each is judged by its own
+    text, whatever its ``doc_id``.
     """
     network = fit_languages(docs.where(~is_held_out()))
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if network is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = identify_languages(docs, network).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
-    named = named.select(F.col("doc_id").alias("named_id"))
-    return docs.join(named, F.col("doc_id").eqNullSafe(F.col("named_id")), "left_semi")
+        return lettered
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([_name(network, t.as_py())[1] >= least_score for t in batch.column(place)], pa.bool_()))
+
+    return lettered.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Records are ordered by a hash of their text, so equal texts lie together.  A
 size-weighted sample of the order's keys gives splitters at equal quantiles of
-bytes; the ranges between them are measured exactly, ranges that a single
-large group of copies overfills are subdivided by document, and consecutive
-ranges fill one shard after the other.
+bytes, and the ranges between them are measured exactly.  Ranges larger than a
+shard are subdivided; a group of equal texts only if it is that large by itself.
+Large ranges go to the emptiest shards, and consecutive small ones fill up one
+shard after the other.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ RANGES_PER_SHARD = 64
 ROWS_PER_RANGE = 20_000
 #: Sampled keys per splitter.
 KEYS_PER_SPLITTER = 40
-#: A range larger than a shard over this is subdivided; smaller groups of equal texts stay whole.
-WHOLE_GROUP_SHARE = 16
+#: Ranges larger than a shard over this are placed one by one, before the others.
+LARGE_SHARE = 16
 
 
 def _splitters(keyed: DataFrame, total: int, ranges: int) -> np.ndarray:
@@ -54,7 +55,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             "doc_id",
             (F.octet_length(text) + F.lit(RECORD_BYTES)).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
-            F.xxhash64(text).alias("key"),
+            # As many bits as quantiles keep exactly.
+            F.shiftrightunsigned(F.xxhash64(text), 11).alias("key"),
         ),
         "shard-keys",
     )
@@ -69,24 +71,36 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     ranged = written(keyed.withColumn("range", range_of("key")), "shard-ranges")
     # These tables have a row per range, as many as there are splitters.
-    parts = ranged.groupBy("range").agg(F.sum("size").alias("bytes")).select(
-        "range",
-        F.when(
-            F.col("bytes") * (shards * WHOLE_GROUP_SHARE) > total, F.ceil(F.col("bytes") * (shards * RANGES_PER_SHARD) / total)
-        ).otherwise(1).alias("parts"),
+    pieces = F.ceil(F.col("bytes") * (shards * RANGES_PER_SHARD) / total)
+    parts = (
+        ranged.groupBy("range")
+        .agg(F.sum("size").alias("bytes"), (F.min("key") == F.max("key")).alias("one_text"))
+        .select("range", "one_text", F.when(F.col("bytes") * shards > total, pieces).otherwise(1).alias("parts"))
     )
+    dealt_by = F.when(F.col("one_text"), F.xxhash64("doc_id", F.lit("part"))).otherwise(F.xxhash64("key", F.lit("part")))
     divided = ranged.join(F.broadcast(parts), "range").withColumn(
-        "part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id", F.lit("part")), "parts")).otherwise(0)
+        "part", F.when(F.col("parts") > 1, F.pmod(dealt_by, "parts")).otherwise(0)
     )
-    in_order = Window.orderBy("range", "part")
-    middle = F.sum("bytes").over(in_order) - F.col("bytes") / 2
-    places = (
-        divided.groupBy("range", "part")
-        .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-        .withColumn("shard", F.least(F.lit(shards - 1), F.floor(middle * shards / total)).cast("int"))
-        .withColumn("first_slot", F.sum("rows").over(Window.partitionBy("shard").orderBy("range", "part")) - F.col("rows"))
-        .select("range", "part", "shard", "first_slot")
+    measured = written(
+        divided.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")), "shard-parts"
     )
+    is_large = F.col("bytes") * (shards * LARGE_SHARE) > total
+    # At most LARGE_SHARE a shard.
+    large = measured.where(is_large).orderBy(F.desc("bytes"), "range", "part").collect()
+    filled, chosen = [0] * shards, []
+    for row in large:
+        shard = filled.index(min(filled))
+        filled[shard] += row["bytes"]
+        chosen.append((row["range"], row["part"], row["rows"], shard))
+    rooms = np.maximum(total / shards - np.array(filled), 0)
+    edges = np.cumsum(rooms)[:-1] * ((total - sum(filled)) / max(rooms.sum(), 1))
+    middle = F.sum("bytes").over(Window.orderBy("range", "part")) - F.col("bytes") / 2
+    small = measured.where(~is_large).withColumn("middle", middle).select(
+        "range", "part", "rows", F.size(F.filter(F.lit(edges.tolist()), lambda edge: edge <= F.col("middle"))).alias("shard")
+    )
+    by_hand = docs.sparkSession.createDataFrame(chosen, "range long, part long, rows long, shard int")
+    earlier = F.sum("rows").over(Window.partitionBy("shard").orderBy("range", "part")) - F.col("rows")
+    places = small.unionByName(by_hand).select("range", "part", "shard", earlier.alias("first_slot"))
     within = Window.partitionBy("range", "part").orderBy("key", "doc_id", "text_crc32", "size")
     return (
         divided.withColumn("row", F.row_number().over(within) - 1)

@@ -81,6 +81,29 @@ def test_texts_stay_when_no_language_can_be_learned(spark):
     assert {r.text for r in keep_identified(docs).collect()} == {"word", "Wort"}
 
 
+def test_each_text_is_judged_by_itself_whatever_its_id(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("lang is not null and length(text) > 200")
+    odd = docs.limit(3).withColumn("doc_id", F.lit(None).cast("long"))
+    odd = odd.unionByName(odd.withColumn("text", F.lit(None).cast("string"))).unionByName(odd.withColumn("text", F.lit("12 34")))
+    kept = keep_identified(docs.unionByName(odd))
+    assert kept.schema == docs.schema
+    assert kept.where("doc_id is null").count() == 3
+    assert kept.where("text is null or text = '12 34'").count() == 0
+
+
+def test_equal_texts_below_a_shards_size_stay_together(spark):
+    rng = random.Random(8)
+    rows = [(i, f"{i} " * rng.randint(1, 150)) for i in range(8000)]
+    rows += [(10_000 + 1000 * k + i, f"{k} the same text again " * 10) for k in range(5) for i in range(400)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sizes, homes = Counter(), defaultdict(set)
+    for r in got:
+        sizes[r["shard"]] += r["size"]
+        homes[r["text_crc32"]].add(r["shard"])
+    assert all(len(shards) == 1 for shards in homes.values())
+    assert len(sizes) == 24 and max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_shards_are_even_whole_and_gapless(spark, tmp_path):
     rng = random.Random(3)
     rows = [(i, "é" * rng.randint(0, 900) + str(i), "x") for i in range(6000)]
