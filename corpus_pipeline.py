@@ -39,7 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and their place in the training sequences."""
-    return pack(written(tokenize_pieces(docs), "pieces"))
+    return pack(tokenize_pieces(docs))
 
 
 STAGES = [
