@@ -207,6 +207,30 @@ def test_pair_outperformer_example(spark):
     assert out[3]["a_features"] == [0.0] and out[3]["b_features"] == [2.0]
 
 
+def test_pair_panel_moves_stocks_not_pairs(spark):
+    from flowlens.operators import pairs as pair_ops
+
+    # Stocks with gaps, unknown closes and different first days.
+    panel = spark.createDataFrame(
+        [
+            (stock, dt.date(2001, 1, d), None if (d + i) % 5 == 0 else float((7 * d + 3 * i) % 11 + 1), float(d))
+            for i, stock in enumerate("ABCD")
+            for d in range(1 + i, 25)
+            if (d * (i + 2)) % 3
+        ],
+        "stock string, date date, close double, f double",
+    )
+    pairs = spark.createDataFrame([("A", "B"), ("B", "D"), ("A", "C")], "stock_a string, stock_b string")
+    for h in (1, 3):
+        # Earlier closes known per stock give the labels that the rows of each pair give.
+        rows = pair_ops.outperformer(pair_ops.pair_panel(panel, pairs, ["f"], h), h)
+        plain = pair_ops.outperformer(pair_ops.pair_panel(panel, pairs, ["f"]), h)
+        assert rows.count() == plain.count() > 0
+        assert rows.drop("a_earlier", "b_earlier").exceptAll(plain).count() == 0
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(date" in plan and "hashpartitioning(stock_a" not in plan
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
