@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.flows import wide_name
 from flowlens.plans import flows, study
 from flowlens.sources.results import read_experiment, write_experiment
+from flowlens.sources.sinks import write_parquet
 
 SCHEMA = "target string, model string, label int, prediction int"
 RERUN = f"""
@@ -77,3 +78,18 @@ def test_lagged_correlations_against_numpy(spark, sf0001):
                 assert np.isnan(row.correlation)
             else:
                 assert row.correlation == pytest.approx(np.corrcoef(now, before)[0, 1], abs=1e-9)
+
+
+def test_folders_are_written_without_sorting_rows(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        seen.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    path = write_parquet(spark.range(100).selectExpr("id", "id % 3 AS part"), str(tmp_path / "parts"), ["part"])
+    assert seen[0] > 0 and int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")) == 0
+    assert spark.read.parquet(path).where("id % 3 = part").count() == 100
