@@ -11,8 +11,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and return the table read back.
 
     Later steps then start from files that every executor reaches, so a lost
-    executor costs its running tasks only.
+    executor costs its running tasks only.  Texts and token ids take far less
+    room with zstd than with Parquet's default.
     """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

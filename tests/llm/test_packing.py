@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from flowlens.llm.packing import best_fit, improve, pack, tokenize_pieces
+from flowlens.llm.storage import written
 from flowlens.llm.tokens import vocabulary_path, word_tokenizer
 
 TEXTS = [None, "", "Hello, world. It's a test...", "Où est l’été ? ½ ª.", "a,b.c d.,e", "tab\tnew\nline\x1cunit \x85next", "x" * 3000]
@@ -86,3 +88,9 @@ def test_what_tasks_leave_over_is_packed_together(spark):
         fill[r.sequence_id] = r.offset + r.length
     assert max(fill.values()) <= 1000
     assert len(fill) == -(-sum(r[2] for r in rows) // 1000)
+
+
+def test_written_tables_are_well_compressed(spark):
+    ids = np.random.default_rng(1).integers(0, 49_000, 200_000).astype("<u4").tobytes()
+    (path,) = written(spark.createDataFrame([(bytearray(ids),)], "ids binary").coalesce(1), "ids").inputFiles()
+    assert os.path.getsize(path.removeprefix("file://")) < 0.8 * len(ids)
