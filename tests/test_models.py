@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators import intervals, models, sweep
+from flowlens.operators import forest, intervals, models, sweep
 from flowlens.plans.experiments import fit_logit
 
 KEYS = ["stock", "date"]
@@ -106,6 +106,26 @@ def test_fitted_models_give_valid_rows(separable, fit):
     assert accuracy > majority
 
 
+@pytest.fixture(scope="module", params=[40, 50_000])
+def deep(request, separable):
+    """A deep forest whose nodes of more than so many rows are split by passes over all rows."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forest, "GROUP_ROWS", request.param)
+        predictions, fitted = models.forests(*separable[2:], KEYS, variants=[("deep", 20, 30, "sqrt")])
+        return request.param, predictions.collect(), fitted["deep"]
+
+
+def test_deep_forest_keeps_only_large_nodes(deep):
+    limit, _, fitted = deep
+    for crown in fitted.crowns:
+        assert (len(crown.left) > 1) == (limit < 300)
+        # A tree of 300 noisy rows has far more nodes than its few large ones.
+        assert len(crown.left) < 50
+    importance = fitted.featureImportances.toArray()
+    assert importance.sum() == pytest.approx(1.0)
+    assert importance.argmax() == 0
+
+
 def test_forest_importance_sums_steps():
     class Fitted:
         class featureImportances:
