@@ -126,6 +126,15 @@ def test_deep_forest_keeps_only_large_nodes(deep):
     assert importance.argmax() == 0
 
 
+def test_deep_forest_scores_every_row(deep, separable):
+    _, rows, _ = deep
+    assert len(rows) == len({r["date"] for r in rows}) == 100
+    assert all(sum(r["probability"]) == pytest.approx(1.0) for r in rows)
+    expected = {r["date"]: r["label"] for r in separable[3].collect()}
+    assert all(expected[r["date"]] == r["label"] for r in rows)
+    assert np.mean([r["prediction"] == r["label"] for r in rows]) > 0.8
+
+
 def test_forest_importance_sums_steps():
     class Fitted:
         class featureImportances:
