@@ -74,3 +74,10 @@ def test_exact_text_and_any_time_of_day(spark, tmp_path):
     write_csv(features, str(tmp_path / "csv"))
     back = spark.read.csv(str(tmp_path / "csv"), header=True).select("category").collect()
     assert sorted(r.category for r in back) == [" Households ", "Households", "households"]
+
+
+def test_dates_are_read_without_a_pattern(spark, sf0001):
+    plan = study.clean_trades(study.read_trades(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower() and "as date" in plan
+    texts = spark.createDataFrame([("0000-01-03",), ("0001-01-03",), ("2005-02-30",)], "t string")
+    assert [r[0] for r in texts.select(parse_year_first(study.F.col("t"))).collect()] == [None, dt.date(1, 1, 3), None]
