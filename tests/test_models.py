@@ -135,6 +135,17 @@ def test_deep_forest_scores_every_row(deep, separable):
     assert np.mean([r["prediction"] == r["label"] for r in rows]) > 0.8
 
 
+def test_trees_grow_on_inputs_of_their_own(separable):
+    train, test = separable[2:]
+    sizes = {"impurity": "entropy", "balanced": False, "bootstrap": False}
+    grown = forest.DeepForest(train, 2, 30, "sqrt", 1, own_inputs=[np.array([0]), np.array([1])], **sizes)
+    gains = grown.featureImportances.toArray()
+    assert (gains[:2] > 0).all() and not gains[2:].any()
+    pieces = grown._pieces(grown.train, True).toPandas()
+    assert (pieces["bins"].map(len) == pieces["label"].map(len)).all()
+    assert grown.probabilities(test, KEYS).count() == test.count()
+
+
 def test_forest_importance_sums_steps():
     class Fitted:
         class featureImportances:
