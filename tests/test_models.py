@@ -106,6 +106,39 @@ def test_fitted_models_give_valid_rows(separable, fit):
     assert accuracy > majority
 
 
+def test_adaboost_passes_once_over_the_rows_each_round(spark, separable, monkeypatch):
+    """Each round's weights and error follow from the stumps before it, as in a plain numpy version."""
+    x, y, train, test = separable
+    monkeypatch.setattr(models, "ADABOOST_ROUNDS", 6)
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("adaboost", "")
+    out = models.adaboost(train, test, 2, KEYS)
+    started = len(jobs.getJobIdsForGroup("adaboost"))
+    spark.sparkContext.setJobGroup("", "")
+    assert started < 6 * 4
+    got = np.stack([r["probability"] for r in out.orderBy("date").collect()])
+    edges = forest.bin_edges(models.vector_to_array("x"), train)
+    fit, weight, votes = x[:300], np.ones(300), np.zeros((len(x) - 300, 2))
+    for _ in range(6):
+        best = None
+        for j, cuts in enumerate(edges):
+            for cut in cuts:
+                sides = [fit[:, j] <= cut, fit[:, j] > cut]
+                sums = np.array([[weight[side & (y[:300] == k)].sum() for k in (0, 1)] for side in sides])
+                if (sums.sum(axis=1) > 0).all():
+                    purity = ((sums**2).sum(axis=1) / sums.sum(axis=1)).sum()
+                    if best is None or purity > best[0] + 1e-9:
+                        best = purity, j, cut, sums.argmax(axis=1)
+        _, j, cut, classes = best
+        missed = np.where(fit[:, j] <= cut, *classes) != y[:300]
+        err = weight[missed].sum() / weight.sum()
+        alpha = np.log((1 - err) / err)
+        weight = weight * np.exp(alpha * missed)
+        votes[np.arange(len(votes)), np.where(x[300:, j] <= cut, *classes)] += alpha
+    want = np.exp(votes) / np.exp(votes).sum(axis=1, keepdims=True)
+    assert np.allclose(got, want, atol=1e-6)
+
+
 @pytest.fixture(scope="module", params=[40, 50_000])
 def deep(request, separable):
     """A deep forest whose nodes of more than so many rows are split by passes over all rows."""
